@@ -11,10 +11,16 @@ from __future__ import annotations
 
 import codecs
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Ship this helper's code with the UDF, so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 UTF8_BOM = b"\xef\xbb\xbf"
 UTF16LE_BOM = b"\xff\xfe"
 

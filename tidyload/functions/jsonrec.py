@@ -13,10 +13,16 @@ from __future__ import annotations
 
 import json
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Ship this helper's code with the UDF, so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 class _Number(str):
     """Marks a JSON number token kept as the text it was written as."""
@@ -26,9 +32,8 @@ def _reject_constant(name: str):
     raise ValueError(f"{name} is not JSON")
 
 
-_DECODER = json.JSONDecoder(
-    parse_float=_Number, parse_int=_Number, parse_constant=_reject_constant
-)
+def _decoder() -> json.JSONDecoder:
+    return json.JSONDecoder(parse_float=_Number, parse_int=_Number, parse_constant=_reject_constant)
 
 
 def _clean(s: str) -> str:
@@ -63,7 +68,7 @@ def parse_object(text: str | None, array_member: str | None = None):
     if text is None:
         return (None, None, None)
     try:
-        value = _DECODER.decode(text)
+        value = _decoder().decode(text)
     except (ValueError, RecursionError):
         return (False, None, None)
     if not isinstance(value, dict):

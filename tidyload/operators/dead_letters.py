@@ -99,12 +99,14 @@ def classify(dead: DataFrame) -> DataFrame:
 def latest_attempt(dead: DataFrame) -> DataFrame:
     """One row per letter: its row with the most attempts, the number of
     distinct attempts stored and its first failure time."""
-    stats = dead.groupBy("dead_letter_id").agg(
+    values = [c for c in DEAD_LETTER_COLUMNS if c != "dead_letter_id"]
+    rank = F.struct(F.col("attempts"), F.xxhash64(*[F.col(c) for c in values]))
+    out = dead.groupBy("dead_letter_id").agg(
+        F.max_by(F.struct(*[F.col(c) for c in values]), rank).alias("_w"),
         F.count_distinct("attempts").alias("attempt_rows"),
         F.min("failed_at").alias("first_failed_at"),
     )
-    latest = latest_per_key(dead.select(*DEAD_LETTER_COLUMNS), ["dead_letter_id"], ["attempts"])
-    return latest.join(stats, "dead_letter_id")
+    return out.select("dead_letter_id", *[F.col(f"_w.{c}").alias(c) for c in values], "attempt_rows", "first_failed_at")
 
 
 def retry_settings(sources: DataFrame) -> DataFrame:
@@ -139,8 +141,7 @@ def replay_status(latest: DataFrame, sources: DataFrame, as_of: dt.datetime | Co
     exhausted = F.col("attempts") >= max_attempts
     as_of_col = as_of if isinstance(as_of, Column) else F.lit(as_of).cast("timestamp_ntz")
     return (
-        j.drop("max_attempts", "base_delay_s")
-        .withColumn("failure_class", klass)
+        j.withColumn("failure_class", klass)
         .withColumn(
             "next_due_at",
             F.when((klass == F.lit("transient")) & ~exhausted, due_at),
@@ -153,6 +154,7 @@ def replay_status(latest: DataFrame, sources: DataFrame, as_of: dt.datetime | Co
             .when(F.col("next_due_at") <= as_of_col, F.lit("due"))
             .otherwise(F.lit("waiting")),
         )
+        .drop("max_attempts", "base_delay_s")
     )
 
 
