@@ -120,3 +120,51 @@ def load_outcomes(checked: DataFrame, target: DataFrame, by: Sequence[str] = ())
     )
     out = failed.unionByName(written).unionByName(superseded)
     return out.drop("_all")
+
+
+# Version key of a loaded row, kept in the state of an incremental load so a
+# later batch replaces it only with a greater version.  Rows that came from
+# the destination before the first batch carry NULLs here.
+STATE_VERSION_COLUMNS = ("_v_extracted_at", "_v_file_path", "_v_line_no")
+
+
+def as_state(destination: DataFrame) -> DataFrame:
+    """A destination table as the state of an incremental load."""
+    return destination.select(
+        *DESTINATION_COLUMNS,
+        F.lit(None).cast("timestamp_ntz").alias("_v_extracted_at"),
+        F.lit(None).cast("string").alias("_v_file_path"),
+        F.lit(None).cast("int").alias("_v_line_no"),
+    )
+
+
+def merge_versioned(state: DataFrame, winners: DataFrame, run_at: dt.datetime | Column | None) -> DataFrame:
+    """One incremental upsert step on a state table.
+
+    ``winners`` holds one row per order_id with the destination columns and
+    extracted_at, file_path, line_no.  A row loaded by an earlier step is
+    replaced only by a greater (updated_at, extracted_at, file_path, line_no);
+    a row that predates the first step is replaced unless its updated_at is
+    later.  Both rules are one maximum over (updated_at, loaded, extracted_at,
+    file_path, line_no), where ``loaded`` ranks loaded rows above older rows
+    of equal updated_at, so the step is a union and an aggregate that
+    combines on the map side, with no join.  Applying the same batch twice
+    changes nothing, and any split of the records into steps ends in the same
+    table as one load of them all.
+    """
+    cols = [*DESTINATION_COLUMNS, *STATE_VERSION_COLUMNS]
+    incoming = winners.select(
+        *[c for c in DESTINATION_COLUMNS if c != "loaded_at"],
+        _ts(run_at).alias("loaded_at"),
+        F.col("extracted_at").alias("_v_extracted_at"),
+        F.col("file_path").alias("_v_file_path"),
+        F.col("line_no").alias("_v_line_no"),
+    ).select(*cols)
+    both = state.select(*cols).unionByName(incoming)
+    rank = F.struct(
+        F.col("updated_at"), F.col("_v_file_path").isNotNull(), F.col("_v_extracted_at"),
+        F.col("_v_file_path"), F.col("_v_line_no"),
+    )
+    values = [c for c in cols if c != "order_id"]
+    out = both.groupBy("order_id").agg(F.max_by(F.struct(*[F.col(c) for c in values]), rank).alias("_w"))
+    return out.select("order_id", *[F.col(f"_w.{c}").alias(c) for c in values])
