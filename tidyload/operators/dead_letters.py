@@ -75,11 +75,19 @@ def write_dead_letters(letters: DataFrame, path: str, fmt: str = "json") -> None
 
     Dynamic partition overwrite replaces exactly the partitions this write
     touches, so repeating a run replaces its letters instead of adding copies.
-    Letters are distinct before they are written.
+    Letters are distinct before they are written.  Range partitioning on
+    (source, run, id) sends each folder's rows to one task, or a few when a
+    run is large, so the store gets about one file per folder while a run
+    holding most letters is still split across tasks.  The explicit task count
+    keeps adaptive execution from merging the write into a few tasks that
+    would then open every folder's file one after another.
     """
+    spark = letters.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism * 4, int(spark.conf.get("spark.sql.shuffle.partitions")))
     (
         letters.select(*DEAD_LETTER_COLUMNS)
         .dropDuplicates()
+        .repartitionByRange(tasks, "source_name", "run_id", "dead_letter_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("source_name", "run_id")

@@ -285,6 +285,10 @@ def replay(
     with the key the first attempt would have written, failing ones are stored
     again with one more attempt, and every letter gets its fate."""
     due = _judge_payloads(_payload_columns(status.where(F.col("status") == "due")))
+    # Payload parsing runs in Python; write the judged letters once so the
+    # load, the next store and the report read them instead of redoing it.
+    due.write.mode("overwrite").parquet(f"{out_dir}/judged")
+    due = status.sparkSession.read.parquet(f"{out_dir}/judged")
     loaded = due.where(F.col("passed"))
     keyed = loaded.withColumn("idempotency_key", digits_key(F.col("order_id").cast("string")))
     winners = latest_per_key(

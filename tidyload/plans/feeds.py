@@ -177,6 +177,12 @@ def ingest_feed_files(spark: SparkSession, base_dir: str, run_id: str = RUN_ID,
     accepted records upserted and every failure dead-lettered."""
     out_dir = new_output_dir(spark, "ingest_feed_files")
     lines, file_failures = feed_outcomes(_decoded(spark, base_dir))
+    # Decoding and parsing run in Python; write their result once so the
+    # letters, the load and the report all read it instead of redoing it.
+    lines.write.mode("overwrite").parquet(f"{out_dir}/checked_lines")
+    file_failures.write.mode("overwrite").parquet(f"{out_dir}/file_failures")
+    lines = spark.read.parquet(f"{out_dir}/checked_lines")
+    file_failures = spark.read.parquet(f"{out_dir}/file_failures")
     load_feed_lines(lines, file_failures, read_table(spark, base_dir, "target_orders"), out_dir, run_id, run_at)
     per_line = lines.select(
         "path", "line_no", F.when(F.col("shape_error").isNull(), F.col("order_id")).alias("order_id"), "outcome"
