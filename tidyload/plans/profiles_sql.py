@@ -243,3 +243,46 @@ WITH j AS (
 )
 SELECT source_name, problems, len(problems) = 0 AS valid FROM p
 """
+
+# Letters of one load at run 'run-20250401T0000', read back from the store.
+WRITE_DEAD_LETTERS = CHECKED_ORDERS + """
+SELECT DISTINCT source_name, order_id, customer_id, status, total, currency, order_date, updated_at,
+  CASE WHEN v_error IS NOT NULL THEN 'validate' ELSE 'transform' END AS stage, outcome_error AS error_type,
+  'run-20250401T0000' AS run_id, 1 AS attempts, TIMESTAMP '2025-04-01 00:00:00' AS failed_at
+FROM checked WHERE outcome_error IS NOT NULL
+"""
+
+_TS_TEXT = "regexp_replace(regexp_replace(strftime({0}, '%Y-%m-%d %H:%M:%S.%f'), '0+$', ''), '\\.$', '')"
+
+ADVANCE_RESUME_POINTS = f"""
+WITH newest AS (
+  SELECT o.source_name, {_TS_TEXT.format('max(o.updated_at)')} AS value FROM order_records o
+  LEFT JOIN resume_points r ON r.source_name = o.source_name
+  WHERE o.source_name IN (SELECT source_name FROM feed_sources WHERE enabled AND location = 'order_records')
+    AND (r.value IS NULL OR o.updated_at > CAST({_POINT} AS TIMESTAMP))
+  GROUP BY o.source_name
+  UNION ALL
+  SELECT f.source_name, {_TS_TEXT.format('max(f.received_at)')} FROM feed_files f
+  LEFT JOIN resume_points r ON r.source_name = f.source_name
+  WHERE f.source_name IN (SELECT source_name FROM feed_sources WHERE enabled AND location = 'feed_files')
+    AND (r.value IS NULL OR f.received_at > CAST({_POINT} AS TIMESTAMP))
+  GROUP BY f.source_name
+  UNION ALL
+  SELECT 'shop_lines', CAST(max(batch_no) AS VARCHAR) FROM order_line_records
+  WHERE batch_no > coalesce((SELECT CAST(value AS BIGINT) FROM resume_points WHERE source_name = 'shop_lines'), -1)
+  HAVING count(*) > 0
+)
+SELECT coalesce(n.source_name, r.source_name) AS source_name, coalesce(n.value, r.value) AS value
+FROM newest n FULL OUTER JOIN resume_points r ON r.source_name = n.source_name
+"""
+
+INGEST_ORDERS_INCREMENTAL = f"""
+WITH newest AS (
+  SELECT o.source_name, {_TS_TEXT.format('max(o.updated_at)')} AS value FROM order_records o
+  LEFT JOIN resume_points r ON r.source_name = o.source_name
+  WHERE o.source_name IN ('shop_api', 'marketplace') AND (r.value IS NULL OR o.updated_at > CAST({_POINT} AS TIMESTAMP))
+  GROUP BY o.source_name
+)
+SELECT coalesce(n.source_name, r.source_name) AS source_name, coalesce(n.value, r.value) AS value
+FROM newest n FULL OUTER JOIN resume_points r ON r.source_name = n.source_name
+"""
