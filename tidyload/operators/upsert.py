@@ -84,21 +84,24 @@ def load_outcomes(checked: DataFrame, target: DataFrame, by: Sequence[str] = ())
     Every input row gets exactly one outcome: ``inserted`` or ``updated`` for
     the single winning row of a key, ``superseded`` for every other passing
     row, else its error type.  Columns: ``by``, outcome, rows, amount_cents
-    (the sum of parseable totals in cents).  The per-row outcome of passing
-    rows is never materialized: superseded counts are passing counts minus
-    winner counts, so no row is joined back to its key's winner.
+    (the sum of parseable totals in cents).
+
+    The per-row outcome of passing rows is never materialized: superseded
+    counts are passing counts minus written counts, summed over a signed
+    union, so no row is joined back to its key's winner and no join is
+    needed.  The records are aggregated twice: once per row class, once per
+    key for the winners.
     """
     from tidyload.operators.orders import raw_total_cents
 
-    by = list(by) or ["_all"]
-    rows = checked.withColumn("_all", F.lit(True)).withColumn("_cents", raw_total_cents(F.col("_raw.total")))
-    failed = (
-        rows.where(F.col("error_type").isNotNull())
-        .groupBy(*by, F.col("error_type").alias("outcome"))
-        .agg(F.count(F.lit(1)).alias("rows"), F.sum("_cents").alias("amount_cents"))
+    by = list(by)
+    passing_class = "_passing"
+    rows = checked.withColumn("_cents", raw_total_cents(F.col("_raw.total")))
+    per_class = rows.groupBy(*by, F.coalesce(F.col("error_type"), F.lit(passing_class)).alias("outcome")).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("_cents").alias("amount_cents")
     )
+    failed = per_class.where(F.col("outcome") != F.lit(passing_class))
     ok = rows.where(F.col("error_type").isNull())
-    passing_counts = ok.groupBy(*by).agg(F.count(F.lit(1)).alias("_p_rows"), F.sum("_cents").alias("_p_cents"))
     cols = ["order_id", "updated_at", "extracted_at", "file_path", "line_no", "total", *by]
     winners = latest_per_key(ok.select(*dict.fromkeys(cols)), ["order_id"], VERSION_ORDER)
     judged = winner_outcomes(winners.withColumn("_cents", (F.col("total") * 100).cast("bigint")), target)
@@ -107,19 +110,17 @@ def load_outcomes(checked: DataFrame, target: DataFrame, by: Sequence[str] = ())
         .groupBy(*by, "outcome")
         .agg(F.count(F.lit(1)).alias("rows"), F.sum("_cents").alias("amount_cents"))
     )
-    w_tot = written.groupBy(*by).agg(F.sum("rows").alias("_w_rows"), F.sum("amount_cents").alias("_w_cents"))
+    signed = per_class.where(F.col("outcome") == F.lit(passing_class)).select(*by, "rows", "amount_cents").unionByName(
+        written.select(*by, (-F.col("rows")).alias("rows"), (-F.col("amount_cents")).alias("amount_cents"))
+    )
     superseded = (
-        passing_counts.join(w_tot, by, "left")
-        .select(
-            *by,
-            F.lit("superseded").alias("outcome"),
-            (F.col("_p_rows") - F.coalesce(F.col("_w_rows"), F.lit(0))).alias("rows"),
-            (F.col("_p_cents") - F.coalesce(F.col("_w_cents"), F.lit(0))).cast("bigint").alias("amount_cents"),
-        )
+        signed.groupBy(*by)
+        .agg(F.sum("rows").alias("rows"), F.sum("amount_cents").alias("amount_cents"))
         .where(F.col("rows") > 0)
+        .select(*by, F.lit("superseded").alias("outcome"), F.col("rows").cast("bigint"),
+                F.col("amount_cents").cast("bigint"))
     )
-    out = failed.unionByName(written).unionByName(superseded)
-    return out.drop("_all")
+    return failed.unionByName(written).unionByName(superseded)
 
 
 # Version key of a loaded row, kept in the state of an incremental load so a

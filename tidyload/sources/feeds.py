@@ -34,17 +34,33 @@ def decode_files(files: DataFrame, sources: DataFrame) -> DataFrame:
     Encodings come from the file's source (enabled or not); an unconfigured
     source gets utf-8 alone.  A file nothing decodes gets text NULL and
     error_type DecodingError.
+
+    UTF-8 files, with or without a mark, are validated and decoded on the
+    JVM.  Only the other files send their bytes to the Python helper, which
+    receives NULL for the rest.
     """
     conf = sources.select("source_name", "format", "enabled", "encodings", F.lit(True).alias("configured"))
     j = files.join(conf, "source_name", "left").withColumn("configured", F.coalesce("configured", F.lit(False)))
     encodings = F.when(F.col("configured"), F.col("encodings")).otherwise(F.array(F.lit("utf-8")))
-    d = j.withColumn("_d", decode_content(F.col("content"), encodings))
+    content = F.col("content")
+    utf8_mark = F.substring(content, 1, 3) == F.lit(bytearray(b"\xef\xbb\xbf"))
+    utf16_mark = F.substring(content, 1, 2) == F.lit(bytearray(b"\xff\xfe"))
+    after_mark = F.substring(content, 4, 1 << 30).cast("string")
+    whole = content.cast("string")
+    first_is_utf8 = F.lower(F.element_at(encodings, 1)).isin("utf-8", "utf8")
+    plain_utf8 = ~utf8_mark & ~utf16_mark & F.coalesce(first_is_utf8, F.lit(False)) & F.is_valid_utf8(whole)
+    jvm_text = F.when(utf8_mark, F.when(F.is_valid_utf8(after_mark), after_mark)).when(plain_utf8, whole)
+    needs_python = ~utf8_mark & ~plain_utf8
+    d = j.withColumn("_d", decode_content(F.when(needs_python, content), encodings)).withColumn("_jvm", jvm_text)
+    text = F.when(needs_python, F.col("_d.text")).otherwise(F.col("_jvm"))
+    encoding = F.when(needs_python, F.col("_d.encoding")).when(F.col("_jvm").isNotNull(), F.lit("utf-8"))
+    bom = F.when(needs_python, F.col("_d.bom")).otherwise(utf8_mark)
     return d.select(
         *[c for c in j.columns if c != "encodings"],
-        F.col("_d.encoding").alias("encoding"),
-        F.col("_d.bom").alias("bom"),
-        F.col("_d.text").alias("text"),
-        F.when(F.col("_d.text").isNull(), F.lit("DecodingError")).alias("error_type"),
+        encoding.alias("encoding"),
+        bom.alias("bom"),
+        text.alias("text"),
+        F.when(text.isNull(), F.lit("DecodingError")).alias("error_type"),
     )
 
 
