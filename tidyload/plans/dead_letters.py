@@ -253,9 +253,11 @@ def replay_until_settled(spark: SparkSession, base_dir: str, as_of: dt.datetime
     out.  Rounds stop at the first round number no letter falls in.
     """
     status = _replay_rounds(_latest_with_status(spark, base_dir, as_of), as_of)
+    # One value per hour of backoff still pending: a short list, bounded here.
     rounds = sorted(
         r["_first_round"]
-        for r in status.where(F.col("_first_round").isNotNull()).select("_first_round").distinct().collect()
+        for r in status.where(F.col("_first_round").isNotNull()).select("_first_round").distinct()
+        .limit(100_000).collect()
     )
     last = 0
     while last in rounds:
