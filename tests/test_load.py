@@ -63,3 +63,12 @@ def test_any_split_into_steps_equals_one_load(spark):
             batch = order_winners(passing(check_orders(spark.createDataFrame(part, ORDER_RECORDS))))
             state = spark.createDataFrame(merge_versioned(state, batch, RUN_AT).collect(), state.schema)
         assert _sorted(state) == _sorted(whole)
+
+
+def test_merge_statements_never_let_older_rows_win():
+    from tidyload.operators.jdbc import merge_statement
+
+    pg = merge_statement("orders", "stage", ["order_id", "status", "updated_at"], ["order_id"])
+    assert "ON CONFLICT (order_id)" in pg and "WHERE NOT (orders.updated_at > EXCLUDED.updated_at)" in pg
+    ansi = merge_statement("orders", "stage", ["order_id", "status", "updated_at"], ["order_id"], dialect="ansi")
+    assert "WHEN MATCHED AND NOT (t.updated_at > s.updated_at)" in ansi and "WHEN NOT MATCHED THEN INSERT" in ansi
