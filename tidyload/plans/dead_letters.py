@@ -12,6 +12,7 @@ from tidyload.functions.keys import digits_key
 from tidyload.functions.text import as_bigint, as_timestamp
 from tidyload.operators import dead_letters as dl
 from tidyload.operators.latest import latest_per_key
+from tidyload.operators.sessions import gap_runs
 from tidyload.operators.orders import ORDER_RAW_FIELDS, check_orders, failing
 from tidyload.operators.upsert import merge_latest
 from tidyload.plans import AS_OF, REPLAY_RUN_AT, RUN_AT, RUN_ID
@@ -176,13 +177,13 @@ def failure_bursts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Runs of transient failures per source, each within the breaker
     cooldown of the previous one, long enough to trip the breaker.
 
-    A session window whose gap is the cooldown plus one microsecond joins two
-    failures exactly when they are at most the cooldown apart.
+    Runs are found with :func:`tidyload.operators.sessions.gap_runs`, which
+    spreads a busy source over many tasks in time order.
     """
     d = dead_letters(spark, base_dir).dropDuplicates()
-    t = d.where(dl.is_transient(F.col("error_type")))
-    gap = f"{BREAKER_COOLDOWN_S * 1_000_000 + 1} microseconds"
-    bursts = t.groupBy("source_name", F.session_window("failed_at", gap).alias("w")).agg(
+    t = d.where(dl.is_transient(F.col("error_type"))).select("source_name", "failed_at", "dead_letter_id")
+    runs = gap_runs(t, "source_name", "failed_at", BREAKER_COOLDOWN_S * 1_000_000)
+    bursts = runs.groupBy("source_name", "_run_id").agg(
         F.min("failed_at").alias("burst_start"),
         F.max("failed_at").alias("burst_end"),
         F.count(F.lit(1)).alias("failures"),
