@@ -59,9 +59,17 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``base_dir`` with its declared schema."""
+def read_table(spark: SparkSession, base_dir: str, name: str, spread_small: bool = True) -> DataFrame:
+    """Read table ``name`` from ``base_dir`` with its declared schema.
+
+    ``spread_small`` spreads a table that arrives in fewer splits than the
+    cluster has cores (see :func:`tidyload.session.spread`); pass False to
+    keep the file's own metadata columns selectable.
+    """
+    from tidyload.session import spread
+
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(base_dir, name))
+    df = reader.parquet(table_path(base_dir, name))
+    return spread(df) if spread_small else df
