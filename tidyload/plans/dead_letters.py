@@ -327,3 +327,14 @@ def replay_dead_letters(
     fates = replay(status, read_table(spark, base_dir, "target_orders"), out, run_id, run_at)
     fates.write.mode("overwrite").parquet(f"{out}/fates")
     return spark.read.parquet(f"{out}/fates")
+
+
+def replay_due_forecast(spark: SparkSession, base_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Replay capacity planning: per source and hour, how many transient
+    letters still backing off at ``as_of`` become due in that hour."""
+    waiting = _latest_with_status(spark, base_dir, as_of).where(F.col("status") == "waiting")
+    return (
+        waiting.groupBy("source_name", F.date_trunc("hour", F.col("next_due_at")).alias("due_hour"))
+        .agg(F.count(F.lit(1)).alias("letters"), F.max("attempts").alias("max_attempts"))
+        .select("source_name", F.col("due_hour").cast("timestamp_ntz").alias("due_hour"), "letters", "max_attempts")
+    )

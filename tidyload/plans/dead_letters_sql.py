@@ -181,3 +181,8 @@ SELECT p.dead_letter_id, p.order_id, p.payload_updated_at, t.updated_at AS targe
 FROM p LEFT JOIN target_orders t ON t.order_id = p.order_id
 WHERE p.order_id IS NOT NULL AND p.payload_updated_at IS NOT NULL
 """
+
+REPLAY_DUE_FORECAST = LETTER_STATUS + """
+SELECT source_name, date_trunc('hour', next_due_at) AS due_hour, count(*) AS letters, max(attempts) AS max_attempts
+FROM letters WHERE status = 'waiting' GROUP BY ALL
+"""
