@@ -5,7 +5,6 @@ import json
 import math
 
 import duckdb
-import pytest
 
 from tidyload.functions.codecs import decode_bytes
 from tidyload.plans import dead_letters, feeds, profiles

@@ -3,7 +3,6 @@ import hashlib
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import types as T
 
 from tidyload.functions.keys import with_idempotency_key
 

@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from tidyload.operators import checkpoints as cp
 from tidyload.operators import dead_letters as dl

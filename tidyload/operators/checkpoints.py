@@ -15,7 +15,6 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidyload.functions.text import timestamp_text
 
 _TS = re.compile(r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?$")
 _INT = re.compile(r"^-?\d+$")
@@ -135,7 +134,3 @@ def advance_points(
 
 def max_cursor_per_source(df: DataFrame, cursor: str, source_col: str = "source_name") -> DataFrame:
     return df.groupBy(source_col).agg(F.max(cursor).alias("newest"))
-
-
-def cursor_text(c: Column) -> Column:
-    return timestamp_text(c)

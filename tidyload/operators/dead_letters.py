@@ -21,7 +21,6 @@ from tidyload.functions.failures import (
     is_transient,
 )
 from tidyload.functions.jsonrec import json_object
-from tidyload.operators.latest import latest_per_key
 from tidyload.operators.orders import ORDER_RAW_FIELDS
 from tidyload.sources.tables import DEAD_LETTERS
 
@@ -176,7 +175,3 @@ def with_payload_fields(df: DataFrame, fields: Sequence[str] = ORDER_RAW_FIELDS)
         F.col("_obj.members").alias("_members"),
         *[F.col("_obj.members")[f].alias(f"p_{f}") for f in fields],
     )
-
-
-def transient(df: DataFrame) -> Column:
-    return is_transient(F.col("error_type"))

@@ -20,10 +20,6 @@ def _hashable(df: DataFrame, cols: Sequence[str]) -> list[Column]:
     return [F.col(c) for c in cols if not isinstance(types[c], T.MapType)]
 
 
-def order_struct(order_by: Sequence[str]) -> Column:
-    return F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order_by)])
-
-
 def latest_per_key(
     df: DataFrame,
     keys: Sequence[str],

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyload.functions.text import as_bigint, seconds_between
+from tidyload.functions.text import seconds_between
 from tidyload.operators import checkpoints as cp
 from tidyload.operators import dead_letters as dl
 from tidyload.operators.orders import check_orders, failing, passing

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyload.functions.text import ISO_TIMESTAMP, SIGNED_INT, as_timestamp
+from tidyload.functions.text import SIGNED_INT, as_timestamp
 from tidyload.operators.checkpoints import MAX_CONFIG_ROWS
 from tidyload.sources.extract import unknown_source_message
 from tidyload.sources.tables import read_table

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyload.functions.text import MONEY, as_bigint, as_timestamp
+from tidyload.functions.text import MONEY, as_timestamp
 from tidyload.operators import dead_letters as dl
 from tidyload.operators.latest import latest_per_key
 from tidyload.operators.orders import check_orders
