@@ -55,6 +55,10 @@ SCHEMAS = {
 }
 
 
+# Configuration tables: one row per source, read whole and never spread.
+CONFIG_TABLES = ("feed_sources", "resume_points")
+
+
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
@@ -72,4 +76,4 @@ def read_table(spark: SparkSession, base_dir: str, name: str, spread_small: bool
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     df = reader.parquet(table_path(base_dir, name))
-    return spread(df) if spread_small else df
+    return spread(df) if spread_small and name not in CONFIG_TABLES else df
