@@ -39,3 +39,10 @@ def sf_dir(data_root):
 @pytest.fixture(scope="session")
 def odd_dir(data_root):
     return os.path.join(data_root, "odd")
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, data_root):
+    """Each folder of test tables in turn: the sf0.01 tables and the small
+    tables full of nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root, request.param)

@@ -10,7 +10,8 @@ from tidyload.functions.codecs import decode_bytes
 from tidyload.plans import dead_letters, feeds, profiles
 
 
-def test_approx_distinct_within_five_percent(spark, sf_dir):
+def test_approx_distinct_within_five_percent(spark, tables):
+    sf_dir = tables
     got = {(r["source_name"], r["day"]): (r["distinct_orders"], r["rows"])
            for r in profiles.approx_distinct_orders_per_day(spark, sf_dir).collect()}
     exact = duckdb.sql(f"""
@@ -25,7 +26,8 @@ def test_approx_distinct_within_five_percent(spark, sf_dir):
         assert rows == n and abs(est - d) <= 0.05 * d
 
 
-def test_lag_percentiles_within_tolerance(spark, sf_dir):
+def test_lag_percentiles_within_tolerance(spark, tables):
+    sf_dir = tables
     lags = duckdb.sql(f"""
         SELECT source_name, list(epoch_us(extracted_at - updated_at) / 1e6 ORDER BY extracted_at - updated_at)
         FROM '{sf_dir}/order_records.parquet' GROUP BY ALL""").fetchall()
@@ -46,7 +48,8 @@ def _py_config(sf_dir):
         f"SELECT source_name, encodings, format FROM '{sf_dir}/feed_sources.parquet'").fetchall()}
 
 
-def test_decoding_matches_python_codecs(spark, sf_dir):
+def test_decoding_matches_python_codecs(spark, tables):
+    sf_dir = tables
     conf = _py_config(sf_dir)
     files = duckdb.sql(f"SELECT path, source_name, content FROM '{sf_dir}/feed_files.parquet'").fetchall()
     got = {r["path"]: r for r in feeds.decode_feed_files(spark, sf_dir).collect()}
@@ -61,7 +64,8 @@ def test_decoding_matches_python_codecs(spark, sf_dir):
             assert mark + text.encode(codec) == content
 
 
-def test_split_lines_round_trip(spark, sf_dir):
+def test_split_lines_round_trip(spark, tables):
+    sf_dir = tables
     texts = {r["path"]: r["text"] for r in feeds.decode_feed_files(spark, sf_dir).collect() if r["text"] is not None}
     lines = {}
     for r in feeds.split_feed_lines(spark, sf_dir).collect():
@@ -72,7 +76,8 @@ def test_split_lines_round_trip(spark, sf_dir):
         assert joined == text.replace("\r\n", "\n")
 
 
-def test_payload_parse_matches_python(spark, sf_dir):
+def test_payload_parse_matches_python(spark, tables):
+    sf_dir = tables
     latest = duckdb.sql(f"""
         SELECT dead_letter_id, arg_max(payload, attempts) FROM '{sf_dir}/dead_letters.parquet' GROUP BY 1""").fetchall()
     got = {r["dead_letter_id"]: r for r in dead_letters.parse_dead_letter_payload(spark, sf_dir).collect()}

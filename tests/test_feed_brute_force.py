@@ -104,7 +104,8 @@ def outcome(rec):
 
 
 @pytest.fixture(scope="module")
-def parsed(sf_dir):
+def parsed(tables):
+    sf_dir = tables
     conf = {s: (enc, fmt, on) for s, enc, fmt, on in duckdb.sql(
         f"SELECT source_name, encodings, format, enabled FROM '{sf_dir}/feed_sources.parquet'").fetchall()}
     rows = duckdb.sql(f"SELECT path, source_name, content FROM '{sf_dir}/feed_files.parquet'").fetchall()
@@ -141,12 +142,14 @@ def parsed(sf_dir):
     return out
 
 
-def test_ingest_feed_files_outcomes(spark, sf_dir, parsed):
+def test_ingest_feed_files_outcomes(spark, tables, parsed):
+    sf_dir = tables
     got = Counter(tuple(r) for r in feeds.ingest_feed_files(spark, sf_dir).collect())
     assert got == parsed["outcomes"]
 
 
-def test_parse_csv_feed(spark, sf_dir, parsed):
+def test_parse_csv_feed(spark, tables, parsed):
+    sf_dir = tables
     got = {(r["path"], r["line_no"]): r for r in feeds.parse_csv_feed(spark, sf_dir).collect()}
     assert set(got) == set(parsed["csv"])
     for key, fields in parsed["csv"].items():
@@ -158,7 +161,8 @@ def test_parse_csv_feed(spark, sf_dir, parsed):
             assert [row[f] for f in FIELDS] == [v if v != "" else None for v in fields]
 
 
-def test_encoding_report(spark, sf_dir, parsed):
+def test_encoding_report(spark, tables, parsed):
+    sf_dir = tables
     got = Counter({(r["source_name"], r["encoding"], r["bom"]): r["files"] for r in feeds.encoding_report(spark, sf_dir).collect()})
     assert got == parsed["encoding"]
 
@@ -178,7 +182,8 @@ def _utf8_jsonl_lines(sf_dir):
             yield path, no, line
 
 
-def test_parse_jsonl_feed(spark, sf_dir):
+def test_parse_jsonl_feed(spark, tables):
+    sf_dir = tables
     got = {(r["path"], r["line_no"]): r for r in feeds.parse_jsonl_feed(spark, sf_dir).collect()}
     expected = {}
     for path, no, line in _utf8_jsonl_lines(sf_dir):
@@ -197,7 +202,8 @@ def test_parse_jsonl_feed(spark, sf_dir):
         assert row["extra_keys"] == sorted(k for k in rec if k not in FIELDS and k != "lines")
 
 
-def test_malformed_feed_lines(spark, sf_dir, parsed):
+def test_malformed_feed_lines(spark, tables, parsed):
+    sf_dir = tables
     got = Counter((r["path"], r["line_no"], r["reason"]) for r in feeds.malformed_feed_lines(spark, sf_dir).collect())
     expected = Counter()
     for (path, no, _, kind), n in parsed["outcomes"].items():
