@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tidyload.functions.text import seconds_between
 from tidyload.operators import checkpoints as cp
 from tidyload.operators import dead_letters as dl
+from tidyload.operators import versions
 from tidyload.operators.orders import check_orders, failing, passing
 from tidyload.operators.upsert import merge_latest, order_winners
 from tidyload.plans import RUN_AT, RUN_ID
@@ -156,7 +157,7 @@ def new_feed_files_since(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def incremental_order_load(
     records: DataFrame,
-    destination: DataFrame,
+    target: DataFrame,
     points_text: dict[str, str],
     sources,
     out_dir: str,
@@ -166,21 +167,27 @@ def incremental_order_load(
 ) -> dict[str, str]:
     """Load the order records after each source's checkpoint.
 
-    Writes, in order: dead letters (replacing this run's partition), the new
-    destination version, then the checkpoint table.  Each write can be
-    repeated without duplicates, so a run that stops before the checkpoint is
-    made whole by running it again.  Returns the new checkpoint values.
+    The destination lives as numbered versions under ``out_dir``: a run
+    starts from the latest complete version (``target`` when there is none)
+    and writes the next one, so no run overwrites what it reads.  Writes, in
+    order: the new destination version, the dead letters (replacing this
+    run's partition), then the checkpoint table.  Each write can be repeated
+    without duplicates, so a run that stops before the checkpoint is made
+    whole by running it again.  Returns the new checkpoint values.
     """
+    spark = records.sparkSession
+    dest_root = f"{out_dir}/destination"
+    existing = versions.complete_versions(spark, dest_root)
+    base = spark.read.parquet(versions.version_path(dest_root, existing[-1])) if existing else target
     points = timestamp_points(points_text, sources)
     read = cp.extract_since(records.where(F.col("source_name").isin(*sources)), "updated_at", points)
     checked = check_orders(read)
+    merged = merge_latest(base, order_winners(passing(checked)), run_at)
+    versions.write_version(merged, dest_root, (existing[-1] + 1) if existing else 1)
     dl.write_dead_letters(dl.to_dead_letters(failing(checked), run_id, run_at), f"{out_dir}/dead_letters")
-    merged = merge_latest(destination, order_winners(passing(checked)), run_at)
-    merged.write.mode("overwrite").parquet(f"{out_dir}/destination/{run_id}")
     newest = {r["source_name"]: r["newest"] for r in cp.max_cursor_per_source(read, "updated_at").collect()}
     new = cp.advance_points(points_text, newest, {s: "timestamp" for s in sources})
     if save_checkpoint:
-        spark = records.sparkSession
         spark.createDataFrame(sorted(new.items()), RESUME_POINTS).write.mode("overwrite").parquet(
             f"{out_dir}/resume_points/{run_id}"
         )
@@ -207,15 +214,13 @@ def ingest_restart_after_stop(spark: SparkSession, base_dir: str, run_id: str =
     points = cp.collect_points(read_table(spark, base_dir, "resume_points"))
     records = read_table(spark, base_dir, "order_records")
     target = read_table(spark, base_dir, "target_orders")
-    incremental_order_load(records, target, points, ORDER_SOURCES, f"{out}/first", run_id, run_at, save_checkpoint=False)
-    # The rerun starts from what the stopped run left: its destination and letters.
-    stopped = f"{out}/first"
-    after_stop = spark.read.parquet(f"{stopped}/destination/{run_id}")
-    incremental_order_load(records, after_stop, points, ORDER_SOURCES, stopped, run_id, run_at)
+    incremental_order_load(records, target, points, ORDER_SOURCES, out, run_id, run_at, save_checkpoint=False)
+    # The rerun starts from what the stopped run left: its destination version and letters.
+    incremental_order_load(records, target, points, ORDER_SOURCES, out, run_id, run_at)
     counts = [
-        ("destination", spark.read.parquet(f"{stopped}/destination/{run_id}")),
-        ("dead_letters_new", dl.read_dead_letters(spark, f"{stopped}/dead_letters")),
-        ("resume_points", spark.read.parquet(f"{stopped}/resume_points/{run_id}")),
+        ("destination", versions.read_latest(spark, f"{out}/destination")),
+        ("dead_letters_new", dl.read_dead_letters(spark, f"{out}/dead_letters")),
+        ("resume_points", spark.read.parquet(f"{out}/resume_points/{run_id}")),
     ]
     parts = [df.select(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows")) for name, df in counts]
     out_df = parts[0]
