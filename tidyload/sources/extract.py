@@ -43,7 +43,7 @@ def extract(spark: SparkSession, base_dir: str, source_name: str, sources: DataF
     sources = sources if sources is not None else read_table(spark, base_dir, "feed_sources")
     rows = sources.where(F.col("source_name") == F.lit(source_name)).limit(2).collect()
     if not rows:
-        known = [r[0] for r in sources.select("source_name").collect()]
+        known = [r[0] for r in sources.select("source_name").limit(100_000).collect()]
         raise UnknownExtractorError(
             f"No extractor registered as '{source_name}'. Available: {known_names_text(known)}."
         )
