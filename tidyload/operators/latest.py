@@ -33,8 +33,15 @@ def latest_per_key(
     rows of the key, copies included.
     """
     values = [c for c in df.columns if c not in keys]
-    rank = F.struct(*[F.col(c) for c in order_by], F.xxhash64(*_hashable(df, values)).alias("_h"))
-    aggs = [F.max_by(F.struct(*[F.col(c) for c in values]), rank).alias("_w")]
+    types = {f.name: f.dataType for f in df.schema.fields}
+    rank = [*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order_by)], F.xxhash64(*_hashable(df, values)).alias("_h")]
+    if any(isinstance(types[c], T.MapType) for c in values):
+        # Maps cannot be compared, so they ride along as the max_by value.
+        aggs = [F.max_by(F.struct(*[F.col(c) for c in values]), F.struct(*rank)).alias("_w")]
+    else:
+        # One comparable struct, rank first: the same winner, and a little
+        # cheaper to aggregate than max_by.
+        aggs = [F.max(F.struct(*rank, *[F.col(c) for c in values])).alias("_w")]
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))
     out = df.groupBy(*keys).agg(*aggs)

@@ -46,17 +46,40 @@ class Field:
             raise ValueError(f"unknown field kind {self.kind!r}")
 
 
-def _check(field: Field) -> tuple[Column | None, Column]:
-    trimmed = tx.trimmed(F.col(field.name))
-    present = tx.blank_to_null(trimmed)
-    convert, reason = _KINDS[field.kind]
-    typed = convert(present) if convert is not None else None
+def _present(field: Field) -> Column:
+    return tx.blank_to_null(tx.trimmed(F.col(field.name)))
+
+
+def _typed(field: Field, present: Column) -> Column | None:
+    convert, _ = _KINDS[field.kind]
+    if convert is None:
+        return None
+    typed = convert(present)
     if field.kind == "positive_whole":
         typed = F.when(typed > 0, typed)
+    return typed
+
+
+def _failure(field: Field, present: Column, typed: Column | None) -> Column:
+    _, reason = _KINDS[field.kind]
     failure = F.when(present.isNull(), F.lit(REQUIRED) if field.required else F.lit(None))
     if typed is not None:
         failure = failure.when(typed.isNull(), F.lit(reason))
-    return typed, failure
+    return failure
+
+
+def _staged(df: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Trimmed and typed values of each field as their own columns, so each
+    trim, pattern test and cast runs once per row however often it is used."""
+    present = df.withColumns({f"_p_{f.name}": _present(f) for f in fields})
+    return present.withColumns(
+        {f"_v_{f.name}": _typed(f, F.col(f"_p_{f.name}")) for f in fields if _KINDS[f.kind][0] is not None}
+    )
+
+
+def _staged_failure(field: Field) -> Column:
+    typed = F.col(f"_v_{field.name}") if _KINDS[field.kind][0] is not None else None
+    return _failure(field, F.col(f"_p_{field.name}"), typed)
 
 
 def validate(df: DataFrame, fields: Sequence[Field], message: str = "error_message") -> DataFrame:
@@ -66,24 +89,20 @@ def validate(df: DataFrame, fields: Sequence[Field], message: str = "error_messa
     ``'; '`` in field order.  Text fields keep their raw value.  Columns not
     declared are left alone.
     """
-    typed_cols: dict[str, Column] = {}
-    items = []
-    for field in fields:
-        typed, failure = _check(field)
-        if typed is not None:
-            typed_cols[field.name] = typed
-        items.append(F.concat(F.lit(field.name + ": "), failure))
+    staged = _staged(df, fields)
+    items = [F.concat(F.lit(f.name + ": "), _staged_failure(f)) for f in fields]
     joined = F.concat_ws("; ", *items)
-    return df.withColumn(message, F.when(joined != F.lit(""), joined)).withColumns(typed_cols)
+    typed = {f.name: F.col(f"_v_{f.name}") for f in fields if _KINDS[f.kind][0] is not None}
+    helpers = [f"_p_{f.name}" for f in fields] + [f"_v_{f.name}" for f in fields if _KINDS[f.kind][0] is not None]
+    out = staged.withColumn(message, F.when(joined != F.lit(""), joined)).withColumns(typed)
+    return out.drop(*helpers)
 
 
 def failures_long(df: DataFrame, fields: Sequence[Field], keep: Sequence[str]) -> DataFrame:
     """One row per failing field of each input row: ``keep`` columns, field, reason."""
-    entries = []
-    for field in fields:
-        _, failure = _check(field)
-        entries.append(F.struct(F.lit(field.name).alias("field"), failure.alias("reason")))
-    exploded = df.select(*keep, F.explode(F.array(*entries)).alias("_f"))
+    staged = _staged(df, fields)
+    entries = [F.struct(F.lit(f.name).alias("field"), _staged_failure(f).alias("reason")) for f in fields]
+    exploded = staged.select(*keep, F.explode(F.array(*entries)).alias("_f"))
     return exploded.where(F.col("_f.reason").isNotNull()).select(*keep, "_f.field", "_f.reason")
 
 
