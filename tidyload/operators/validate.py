@@ -68,7 +68,7 @@ def _failure(field: Field, present: Column, typed: Column | None) -> Column:
     return failure
 
 
-def _staged(df: DataFrame, fields: Sequence[str]) -> DataFrame:
+def _staged(df: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Trimmed and typed values of each field as their own columns, so each
     trim, pattern test and cast runs once per row however often it is used."""
     present = df.withColumns({f"_p_{f.name}": _present(f) for f in fields})
