@@ -80,3 +80,25 @@ def test_cursor_filter_reaches_the_scan(spark, sf_dir):
                           {"shop_api": dt.datetime(2025, 3, 10)})
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "updated_at" in plan.split("PushedFilters")[1][:400]
+
+
+def test_replay_store_keeps_history_and_drops_loaded_letters(spark, sf_dir):
+    from tidyload.plans import dead_letters as plans
+    from tidyload.session import new_output_dir
+    from tidyload.sources.tables import read_table
+
+    store = read_table(spark, sf_dir, "dead_letters")
+    status = plans._latest_with_status(spark, sf_dir, plans.AS_OF)
+    out = new_output_dir(spark, "replay_test")
+    fates = plans.replay(store, status, read_table(spark, sf_dir, "target_orders"), out, "replay-test", AS_OF)
+    loaded = {r[0] for r in fates.where("status = 'loaded'").select("dead_letter_id").collect()}
+    rejected = {r[0] for r in fates.where("status = 'rejected'").select("dead_letter_id").collect()}
+    after = dl.read_dead_letters(spark, f"{out}/dead_letters", fmt="parquet")
+    ids = {r[0] for r in after.select("dead_letter_id").distinct().collect()}
+    assert loaded and not (loaded & ids)
+    kept_rows = store.dropDuplicates().join(spark.createDataFrame([(i,) for i in loaded], "dead_letter_id string"),
+                                            "dead_letter_id", "left_anti").count()
+    assert after.where("run_id <> 'replay-test'").count() == kept_rows
+    assert after.where("run_id = 'replay-test'").count() == len(rejected)
+    keys = spark.read.parquet(f"{out}/loaded_keys").collect()
+    assert {r["dead_letter_id"] for r in keys} == loaded and all(len(r["idempotency_key"]) == 64 for r in keys)

@@ -278,15 +278,23 @@ def replay_until_settled(spark: SparkSession, base_dir: str, as_of: dt.datetime
 
 
 def replay(
+    store: DataFrame,
     status: DataFrame,
     target: DataFrame,
     out_dir: str,
     run_id: str,
     run_at: dt.datetime,
 ) -> DataFrame:
-    """Retry due letters: loaded payloads are upserted into the destination
-    with the key the first attempt would have written, failing ones are stored
-    again with one more attempt, and every letter gets its fate."""
+    """Retry due letters and report every letter's fate.
+
+    Loaded payloads are upserted into the destination, and the idempotency
+    key of each loaded order is written to ``loaded_keys``; it is the key the
+    first attempt would have written, so a replay cannot add a duplicate.
+    The next store drops every row of a loaded letter, keeps every other row
+    (attempt history included) and adds one row per re-failed letter with
+    one more attempt.  ``status`` holds one row per letter (its latest
+    attempt) with its replay status; ``store`` is the store it came from.
+    """
     due = _judge_payloads(_payload_columns(status.where(F.col("status") == "due")))
     # Payload parsing runs in Python; write the judged letters once so the
     # load, the next store and the report read them instead of redoing it.
@@ -294,6 +302,9 @@ def replay(
     due = status.sparkSession.read.parquet(f"{out_dir}/judged")
     loaded = due.where(F.col("passed"))
     keyed = loaded.withColumn("idempotency_key", digits_key(F.col("order_id").cast("string")))
+    keyed.select("dead_letter_id", "order_id", "idempotency_key").write.mode("overwrite").parquet(
+        f"{out_dir}/loaded_keys"
+    )
     winners = latest_per_key(
         keyed.select("order_id", "customer_id", "status", "total", "currency", "order_date", "updated_at",
                      "source_name", "failed_at", "dead_letter_id"),
@@ -307,8 +318,8 @@ def replay(
         "payload", F.lit(None).cast("string").alias("idempotency_key"),
         (F.col("attempts") + 1).alias("attempts"), F.lit(run_at).cast("timestamp_ntz").alias("failed_at"),
     )
-    untouched = status.where(F.col("status") != "due").select(*dl.DEAD_LETTER_COLUMNS)
-    dl.write_dead_letters(untouched.unionByName(refailed), f"{out_dir}/dead_letters", fmt="parquet")
+    kept = store.select(*dl.DEAD_LETTER_COLUMNS).join(loaded.select("dead_letter_id"), "dead_letter_id", "left_anti")
+    dl.write_dead_letters(kept.unionByName(refailed), f"{out_dir}/dead_letters", fmt="parquet")
     fates = due.select(
         "dead_letter_id", "source_name",
         F.when(F.col("passed"), F.lit("loaded")).otherwise(F.lit("rejected")).alias("status"), "attempts",
@@ -324,7 +335,7 @@ def replay_dead_letters(
     """Retry due transient letters and report each letter's fate."""
     out = new_output_dir(spark, "replay_dead_letters")
     status = _latest_with_status(spark, base_dir, as_of)
-    fates = replay(status, read_table(spark, base_dir, "target_orders"), out, run_id, run_at)
+    fates = replay(dead_letters(spark, base_dir), status, read_table(spark, base_dir, "target_orders"), out, run_id, run_at)
     fates.write.mode("overwrite").parquet(f"{out}/fates")
     return spark.read.parquet(f"{out}/fates")
 
