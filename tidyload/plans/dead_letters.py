@@ -12,6 +12,7 @@ from tidyload.functions.keys import digits_key
 from tidyload.functions.text import as_bigint, as_timestamp
 from tidyload.operators import dead_letters as dl
 from tidyload.operators.latest import latest_per_key
+from tidyload.operators.profile import row_digest
 from tidyload.operators.sessions import gap_runs
 from tidyload.operators.orders import ORDER_RAW_FIELDS, check_orders, failing
 from tidyload.operators.upsert import merge_latest
@@ -135,9 +136,17 @@ def next_dead_letter_table(
     return others.unionByName(refailed)
 
 
+def _distinct_rows(dead: DataFrame, keep: list[str]) -> DataFrame:
+    """Distinct rows of the store, carrying only ``keep`` columns: rows are
+    told apart by a digest of the whole row, so the wide payload and message
+    columns never cross the shuffle."""
+    return dead.select(*keep, row_digest(dead).alias("_row")).dropDuplicates(["_row"]).drop("_row")
+
+
 def dead_letter_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows, letters and highest attempt per source, stage, type and class."""
-    d = dl.classify(dead_letters(spark, base_dir).dropDuplicates())
+    keep = ["source_name", "stage", "error_type", "dead_letter_id", "attempts"]
+    d = dl.classify(_distinct_rows(dead_letters(spark, base_dir), keep))
     return d.groupBy("source_name", "stage", "error_type", "failure_class").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("dead_letter_id").alias("letters"),
@@ -147,7 +156,8 @@ def dead_letter_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per run: failures stored, letters, classes, retries and time range."""
-    d = dl.classify(dead_letters(spark, base_dir).dropDuplicates())
+    keep = ["run_id", "error_type", "dead_letter_id", "attempts", "failed_at"]
+    d = dl.classify(_distinct_rows(dead_letters(spark, base_dir), keep))
     klass = F.col("failure_class")
     return d.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -180,8 +190,9 @@ def failure_bursts(spark: SparkSession, base_dir: str) -> DataFrame:
     Runs are found with :func:`tidyload.operators.sessions.gap_runs`, which
     spreads a busy source over many tasks in time order.
     """
-    d = dead_letters(spark, base_dir).dropDuplicates()
-    t = d.where(dl.is_transient(F.col("error_type"))).select("source_name", "failed_at", "dead_letter_id")
+    # Copies share their error type, so filtering first drops no distinct row.
+    transient = dead_letters(spark, base_dir).where(dl.is_transient(F.col("error_type")))
+    t = _distinct_rows(transient, ["source_name", "failed_at", "dead_letter_id"])
     runs = gap_runs(t, "source_name", "failed_at", BREAKER_COOLDOWN_S * 1_000_000)
     bursts = runs.groupBy("source_name", "_run_id").agg(
         F.min("failed_at").alias("burst_start"),
