@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping, Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -89,7 +90,8 @@ def upsert_jdbc(
         stmt.executeUpdate(f"DROP TABLE {staging}")
         conn.commit()
         return None
-    except Exception as exc:
+    except Py4JJavaError as exc:
+        # Only the database's own errors become dead letters; bugs still raise.
         conn.rollback()
         failed = batch.select(
             "source_name",
