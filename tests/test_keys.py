@@ -65,6 +65,6 @@ def test_empty_key_fields_raise(spark):
 
 
 def test_unrenderable_type_is_refused(spark):
-    df = spark.createDataFrame([(0.1,)], "a double")
+    df = spark.createDataFrame([(0.1,)], "a float")
     with pytest.raises(TypeError):
         with_idempotency_key(df, ["a"])

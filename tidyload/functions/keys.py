@@ -12,31 +12,38 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidyload.functions.text import timestamp_micros_text
+
 KEY_SEPARATOR = "|"
 
 
+@F.arrow_udf(returnType=T.StringType())
+def _python_text(values: pa.Array) -> pa.Array:
+    return pa.array([None if v is None else str(v) for v in values.to_pylist()], pa.string())
+
+
 def render_key_part(c: Column, dtype: T.DataType) -> Column:
     """Text of one identity field as Python's ``str()`` writes it.
 
-    Only types whose rendering Spark can reproduce exactly are accepted;
-    doubles, floats, binaries, arrays, maps, structs and zoned timestamps must
-    be cast by the caller first.
+    Doubles and decimals of more than six places are written by Python itself,
+    in Arrow batches; all other types stay in the JVM.  Floats, binaries,
+    arrays, maps, structs and zoned timestamps must be cast by the caller first.
     """
     if isinstance(dtype, T.BooleanType):
         text = F.when(c, F.lit("True")).when(~c, F.lit("False"))
     elif isinstance(dtype, (T.StringType, T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.DateType)):
         text = c.cast("string")
+    elif isinstance(dtype, T.DoubleType) or (isinstance(dtype, T.DecimalType) and dtype.scale > 6):
+        text = _python_text(c)
     elif isinstance(dtype, T.DecimalType):
-        if dtype.scale > 6:
-            raise TypeError("decimal key fields need a scale of at most 6; cast first")
         text = c.cast("string")
     elif isinstance(dtype, T.TimestampNTZType):
-        full = F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS")
-        text = F.regexp_replace(full, r"\.000000$", "")
+        text = F.regexp_replace(timestamp_micros_text(c), r"\.000000\z", "")
     else:
         raise TypeError(f"key fields of type {dtype.simpleString()} must be cast to a plain type first")
     return F.coalesce(text, F.lit("None"))
@@ -51,8 +58,8 @@ def key_text(df: DataFrame, key_fields: Sequence[str]) -> Column:
     for name in key_fields:
         if name not in types:
             raise KeyError(
-                f"Cannot build idempotency key: field {name!r} missing from record. "
-                f"Expected key_fields={list(key_fields)}."
+                f"no column {name!r} to build the key from; the key needs {', '.join(key_fields)} "
+                f"and the table has {', '.join(types)}"
             )
         parts.append(render_key_part(F.col(name), types[name]))
     return F.concat_ws(KEY_SEPARATOR, *parts)

@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DIGITS = r"^[0-9]+$"
+# Patterns end with \z: $ would also match before a final line break.
+DIGITS = r"^[0-9]+\z"
 # An optional minus, digits, then optionally a point with one or two digits.
-MONEY = r"^-?[0-9]+(\.[0-9]{1,2})?$"
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+MONEY = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # yyyy-MM-dd HH:mm:ss with an optional fraction of one to six digits.
-ISO_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
-SIGNED_INT = r"^-?[0-9]+$"
+ISO_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
+SIGNED_INT = r"^-?[0-9]+\z"
+
+
+def moment(value: dt.datetime) -> Column:
+    """A naive time as a timestamp_ntz literal, whatever the session's zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def blank_to_null(c: Column) -> Column:
@@ -45,17 +53,20 @@ def as_date(text: Column) -> Column:
 
 def as_timestamp(text: Column) -> Column:
     """yyyy-MM-dd HH:mm:ss[.ffffff] as timestamp_ntz, else NULL."""
-    return F.when(
-        text.rlike(ISO_TIMESTAMP),
-        F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]")).cast("timestamp_ntz"),
-    )
+    return F.when(text.rlike(ISO_TIMESTAMP), text.try_cast("timestamp_ntz"))
 
 
 def timestamp_text(ts: Column) -> Column:
     """yyyy-MM-dd HH:mm:ss, plus a point and the fraction only when it is not
-    zero, with trailing zeros removed."""
-    full = F.date_format(ts, "yyyy-MM-dd HH:mm:ss.SSSSSS")
-    return F.regexp_replace(F.regexp_replace(full, "0+$", ""), r"\.$", "")
+    zero, with trailing zeros removed.  Times have no zone, so no session
+    setting shifts them."""
+    return ts.cast("timestamp_ntz").cast("string")
+
+
+def timestamp_micros_text(ts: Column) -> Column:
+    """yyyy-MM-dd HH:mm:ss.ffffff, always with six digits."""
+    text = timestamp_text(ts)
+    return F.when(F.contains(text, F.lit(".")), F.rpad(text, 26, "0")).otherwise(F.concat(text, F.lit(".000000")))
 
 
 def seconds_between(later: Column, earlier: Column) -> Column:

@@ -15,17 +15,16 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidyload.functions.text import moment
+
 
 _TS = re.compile(r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?$")
 _INT = re.compile(r"^-?\d+$")
-# A checkpoint table holds one row per source; more rows than this means the
-# wrong table was passed.
-MAX_CONFIG_ROWS = 100_000
 
 
 def parse_timestamp_point(value: str) -> dt.datetime:
     """yyyy-MM-dd HH:mm:ss with an optional fraction of up to six digits."""
-    m = _TS.match(value or "")
+    m = _TS.fullmatch(value or "")
     if not m:
         raise ValueError(f"checkpoint value {value!r} is not a timestamp yyyy-MM-dd HH:mm:ss[.ffffff]")
     y, mo, d, h, mi, s, frac = m.groups()
@@ -34,7 +33,7 @@ def parse_timestamp_point(value: str) -> dt.datetime:
 
 
 def parse_bigint_point(value: str) -> int:
-    if not _INT.match(value or ""):
+    if not _INT.fullmatch(value or ""):
         raise ValueError(f"checkpoint value {value!r} is not a whole number")
     return int(value)
 
@@ -59,15 +58,13 @@ def point_text(value) -> str:
 
 def collect_points(points: DataFrame) -> dict[str, str]:
     """The checkpoint table as a dict; it is configuration, one row per source."""
-    rows = points.select("source_name", "value").limit(MAX_CONFIG_ROWS + 1).collect()
-    if len(rows) > MAX_CONFIG_ROWS:
-        raise ValueError("checkpoint table is larger than a configuration table can be")
+    rows = points.select("source_name", "value").collect()
     return {r["source_name"]: r["value"] for r in rows}
 
 
 def _literal(value) -> Column:
     if isinstance(value, dt.datetime):
-        return F.lit(value).cast("timestamp_ntz")
+        return moment(value)
     return F.lit(value)
 
 

@@ -21,9 +21,13 @@ from tidyload.functions.failures import (
     is_transient,
 )
 from tidyload.functions.jsonrec import json_object
+from tidyload.functions.text import moment, timestamp_micros_text
 from tidyload.operators.orders import ORDER_RAW_FIELDS
 from tidyload.sources.tables import DEAD_LETTERS
 
+# Times in JSON stores keep their microseconds.
+TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
 DEAD_LETTER_COLUMNS = tuple(f.name for f in DEAD_LETTERS.fields)
 
 
@@ -34,7 +38,7 @@ def payload_json(raw: Column, fields: Sequence[str] = ORDER_RAW_FIELDS) -> Colum
     for name in fields:
         c = raw[name]
         if name == "updated_at":
-            c = F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+            c = timestamp_micros_text(c)
         members.append(c.alias(name))
     return F.to_json(F.struct(*members), {"ignoreNullFields": "false"})
 
@@ -65,7 +69,7 @@ def to_dead_letters(
         F.col("payload"),
         (key if key is not None else F.lit(None).cast("string")).alias("idempotency_key"),
         F.lit(1).alias("attempts"),
-        F.lit(failed_at).cast("timestamp_ntz").alias("failed_at"),
+        moment(failed_at).alias("failed_at"),
     )
 
 
@@ -91,12 +95,13 @@ def write_dead_letters(letters: DataFrame, path: str, fmt: str = "json") -> None
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("source_name", "run_id")
         .format(fmt)
+        .option("timestampNTZFormat", TIME_FORMAT)
         .save(path)
     )
 
 
 def read_dead_letters(spark: SparkSession, path: str, fmt: str = "json") -> DataFrame:
-    return spark.read.schema(DEAD_LETTERS).format(fmt).load(path).select(*DEAD_LETTER_COLUMNS)
+    return spark.read.schema(DEAD_LETTERS).format(fmt).option("timestampNTZFormat", TIME_FORMAT).load(path).select(*DEAD_LETTER_COLUMNS)
 
 
 def classify(dead: DataFrame) -> DataFrame:
@@ -146,7 +151,7 @@ def replay_status(latest: DataFrame, sources: DataFrame, as_of: dt.datetime | Co
     due_at = F.col("failed_at") + F.make_dt_interval(secs=delay)
     klass = failure_class(F.col("error_type"))
     exhausted = F.col("attempts") >= max_attempts
-    as_of_col = as_of if isinstance(as_of, Column) else F.lit(as_of).cast("timestamp_ntz")
+    as_of_col = as_of if isinstance(as_of, Column) else moment(as_of)
     return (
         j.withColumn("failure_class", klass)
         .withColumn(

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidyload.session import new_output_dir
+
 
 def _hashable(df: DataFrame, cols: Sequence[str]) -> list[Column]:
     types = {f.name: f.dataType for f in df.schema.fields}
@@ -69,8 +71,13 @@ def losing_rows(
     rank = F.struct(*[F.col(c) for c in order_by], *[F.col(c) for c in row_id])
     win = df.groupBy(*keys).agg(
         F.max(rank).alias("_win_rank"),
-        F.max_by(F.struct(*[F.col(c) for c in winner_cols]), rank).alias("_win") if winner_cols else F.lit(None).alias("_win"),
+        F.max_by(F.struct(*[F.col(c) for c in winner_cols]), rank).alias("_win") if winner_cols else F.lit(None).cast("string").alias("_win"),
     )
+    # The winners are written first.  Both sides of the join are then plain
+    # shuffles, so Spark can split the versions of a key that has very many.
+    path = new_output_dir(df.sparkSession, "winners")
+    win.write.parquet(path)
+    win = df.sparkSession.read.schema(win.schema).parquet(path)
     joined = df.join(win, list(keys), "inner").where(rank != F.col("_win_rank"))
     extra = [F.col(f"_win.{c}").alias(prefix + c) for c in winner_cols]
     return joined.select(*[F.col(c) for c in df.columns], *extra)

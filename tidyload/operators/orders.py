@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidyload.functions.text import MONEY
 from tidyload.operators.validate import Field, check_rules, validate
 
 # Declared order fields, in the order failures are reported.
@@ -91,4 +92,4 @@ def failing(checked: DataFrame) -> DataFrame:
 def raw_total_cents(raw_total: Column) -> Column:
     """Total text times 100 as bigint when it has the money shape, else NULL."""
     t = F.trim(raw_total)
-    return F.when(t.rlike(r"^-?[0-9]+(\.[0-9]{1,2})?$"), (t.try_cast("decimal(38,2)") * 100).try_cast("bigint"))
+    return F.when(t.rlike(MONEY), (t.try_cast("decimal(38,2)") * 100).try_cast("bigint"))

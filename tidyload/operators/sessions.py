@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidyload.operators.checkpoints import MAX_CONFIG_ROWS
 
 
 def _label_local_runs(gap_us: int):
@@ -63,8 +62,6 @@ def gap_runs(df: DataFrame, key: str, ts: str, gap_us: int, tasks: int | None =
     edges = labelled.where("_edge").groupBy("_key", "_part", "_run").agg(
         F.min("_t").alias("_start"), F.max("_t").alias("_end")
     )
-    if edges.limit(MAX_CONFIG_ROWS + 1).count() > MAX_CONFIG_ROWS:
-        raise ValueError("too many tasks for the edge merge")
     w = Window.partitionBy("_key").orderBy("_start", "_part", "_run")
     chained = edges.withColumn(
         "_brk",
@@ -76,6 +73,6 @@ def gap_runs(df: DataFrame, key: str, ts: str, gap_us: int, tasks: int | None =
             .rowsBetween(Window.unboundedPreceding, 0)
         )
     ).select("_part", "_run", F.col("_head._part").alias("_hp"), F.col("_head._run").alias("_hr"))
-    joined = labelled.join(F.broadcast(heads), ["_part", "_run"], "left")
+    joined = labelled.join(heads, ["_part", "_run"], "left")
     run_id = F.struct(F.coalesce("_hp", "_part").alias("p"), F.coalesce("_hr", "_run").alias("r"))
     return joined.withColumn("_run_id", run_id).drop("_key", "_t", "_part", "_run", "_edge", "_hp", "_hr")

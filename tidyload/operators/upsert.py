@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidyload.functions.text import moment
 from tidyload.operators.latest import latest_per_key
 from tidyload.operators.orders import DESTINATION_COLUMNS, VERSION_ORDER
 
@@ -22,7 +23,7 @@ def _ts(value: dt.datetime | Column | None) -> Column:
         return F.lit(None).cast("timestamp_ntz")
     if isinstance(value, Column):
         return value
-    return F.lit(value).cast("timestamp_ntz")
+    return moment(value)
 
 
 def order_winners(passing_rows: DataFrame, order_by: Sequence[str] = VERSION_ORDER) -> DataFrame:

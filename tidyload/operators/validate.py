@@ -26,7 +26,7 @@ _KINDS = {
     "date": (tx.as_date, "not a date"),
     "timestamp": (tx.as_timestamp, "not a timestamp"),
     "positive_whole": (
-        lambda t: F.when(t.rlike(r"^[0-9]+(\.0+)?$"), F.regexp_extract(t, r"^([0-9]+)", 1).try_cast("bigint")),
+        lambda t: F.when(t.rlike(r"^[0-9]+(\.0+)?\z"), F.regexp_extract(t, r"^([0-9]+)", 1).try_cast("bigint")),
         "not a positive whole number",
     ),
     "text": (None, None),

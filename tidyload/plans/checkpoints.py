@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyload.functions.text import seconds_between
+from tidyload.functions.text import moment, seconds_between
 from tidyload.operators import checkpoints as cp
 from tidyload.operators import dead_letters as dl
 from tidyload.operators import versions
@@ -27,9 +27,7 @@ ORDER_SOURCES = ("shop_api", "marketplace")
 
 
 def _distinct_sources(df: DataFrame) -> list[str]:
-    rows = df.select("source_name").distinct().limit(cp.MAX_CONFIG_ROWS + 1).collect()
-    if len(rows) > cp.MAX_CONFIG_ROWS:
-        raise ValueError("more distinct source names than any configuration holds")
+    rows = df.select("source_name").distinct().collect()
     return [r[0] for r in rows if r[0] is not None]
 
 
@@ -42,7 +40,7 @@ def point_column(points: dict[str, object], source_col: str = "source_name") ->
     """The point of each row's source as a column, NULL when it has none."""
     expr = None
     for name, value in sorted(points.items()):
-        lit = F.lit(value).cast("timestamp_ntz") if isinstance(value, dt.datetime) else F.lit(value)
+        lit = moment(value) if isinstance(value, dt.datetime) else F.lit(value)
         expr = (F.when(F.col(source_col) == F.lit(name), lit) if expr is None
                 else expr.when(F.col(source_col) == F.lit(name), lit))
     return expr if expr is not None else F.lit(None).cast("timestamp_ntz")
@@ -59,9 +57,7 @@ def extract_since_resume_point(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _source_config(spark: SparkSession, base_dir: str) -> dict[str, dict]:
-    rows = read_table(spark, base_dir, "feed_sources").limit(cp.MAX_CONFIG_ROWS + 1).collect()
-    if len(rows) > cp.MAX_CONFIG_ROWS:
-        raise ValueError("feed_sources is larger than a configuration table can be")
+    rows = read_table(spark, base_dir, "feed_sources").collect()
     return {r["source_name"]: r.asDict() for r in rows}
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidyload.functions.failures import BREAKER_COOLDOWN_S, BREAKER_THRESHOLD, failure_class
 from tidyload.functions.keys import digits_key
-from tidyload.functions.text import as_bigint, as_timestamp
+from tidyload.functions.text import as_bigint, as_timestamp, moment
 from tidyload.operators import dead_letters as dl
 from tidyload.operators.latest import latest_per_key
 from tidyload.operators.profile import row_digest
@@ -130,7 +130,7 @@ def next_dead_letter_table(
     due = _judge_payloads(_payload_columns(status.where(F.col("status") == "due")))
     refailed = due.where(~F.col("passed")).select(
         "dead_letter_id", (F.col("attempts") + 1).alias("attempts"), F.col("new_error_type").alias("error_type"),
-        F.lit(run_at).cast("timestamp_ntz").alias("failed_at"),
+        moment(run_at).alias("failed_at"),
     )
     others = status.where(F.col("status") != "due").select("dead_letter_id", "attempts", "error_type", "failed_at")
     return others.unionByName(refailed)
@@ -225,7 +225,7 @@ def resolve_dead_letters_against_target(spark: SparkSession, base_dir: str) -> D
 def dead_letter_backlog_age(spark: SparkSession, base_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Letters per source, class and age bucket, with the oldest first failure."""
     latest = dl.latest_attempt(dead_letters(spark, base_dir))
-    age = F.lit(as_of).cast("timestamp_ntz") - F.col("first_failed_at")
+    age = moment(as_of) - F.col("first_failed_at")
     bucket = (
         F.when(age < F.expr("INTERVAL 1 HOUR"), F.lit("under_1h"))
         .when(age < F.expr("INTERVAL 1 DAY"), F.lit("under_1d"))
@@ -250,7 +250,7 @@ def compact_dead_letters(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _replay_rounds(status: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Hour-rounds in which each due-able letter first becomes due."""
-    wait_s = F.timestamp_diff("MICROSECOND", F.lit(as_of).cast("timestamp_ntz"), F.col("next_due_at")) / 1e6
+    wait_s = F.timestamp_diff("MICROSECOND", moment(as_of), F.col("next_due_at")) / 1e6
     return status.withColumn(
         "_first_round",
         F.when(F.col("next_due_at").isNotNull(), F.greatest(F.lit(0), F.ceil(wait_s / 3600.0)).cast("int")),
@@ -265,15 +265,10 @@ def replay_until_settled(spark: SparkSession, base_dir: str, as_of: dt.datetime
     out.  Rounds stop at the first round number no letter falls in.
     """
     status = _replay_rounds(_latest_with_status(spark, base_dir, as_of), as_of)
-    # One value per hour of backoff still pending: a short list, bounded here.
-    rounds = sorted(
-        r["_first_round"]
-        for r in status.where(F.col("_first_round").isNotNull()).select("_first_round").distinct()
-        .limit(100_000).collect()
-    )
-    last = 0
-    while last in rounds:
-        last += 1
+    # The first round number that no letter falls in; only that number reaches the driver.
+    rounds = status.select(F.col("_first_round").alias("round")).dropna().distinct()
+    following = rounds.select((F.col("round") + 1).alias("round")).unionByName(spark.range(1).select(F.lit(0).alias("round")))
+    last = following.join(rounds, "round", "left_anti").agg(F.min("round")).first()[0]
     judged = _judge_payloads(_payload_columns(status.where(F.col("_first_round") < F.lit(last))))
     replayed = judged.select(
         "dead_letter_id",
@@ -323,11 +318,11 @@ def replay(
     )
     merge_latest(target, winners, run_at).write.mode("overwrite").parquet(f"{out_dir}/destination")
     refailed = due.where(~F.col("passed")).select(
-        "dead_letter_id", F.lit(run_id).alias("run_id"), "source_name", F.lit("load").alias("stage"),
+        "dead_letter_id", F.lit(run_id).alias("run_id"), "source_name", F.coalesce("stage", F.lit("validate")).alias("stage"),
         F.col("new_error_type").alias("error_type"),
         F.coalesce(F.col("error_message"), F.lit("payload is not a JSON object")).alias("error_message"),
         "payload", F.lit(None).cast("string").alias("idempotency_key"),
-        (F.col("attempts") + 1).alias("attempts"), F.lit(run_at).cast("timestamp_ntz").alias("failed_at"),
+        (F.col("attempts") + 1).alias("attempts"), moment(run_at).alias("failed_at"),
     )
     kept = store.select(*dl.DEAD_LETTER_COLUMNS).join(loaded.select("dead_letter_id"), "dead_letter_id", "left_anti")
     dl.write_dead_letters(kept.unionByName(refailed), f"{out_dir}/dead_letters", fmt="parquet")

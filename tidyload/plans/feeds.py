@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyload.functions.text import MONEY, as_timestamp
+from tidyload.functions.text import as_money, as_timestamp
 from tidyload.operators import dead_letters as dl
 from tidyload.operators.latest import latest_per_key
 from tidyload.operators.orders import check_orders
@@ -82,11 +82,11 @@ def reconcile_nested_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     nested = p.select("path", "line_no", c["order_id"].alias("order_id"), c["total"].alias("_total"),
                       c["_items"].alias("_items")).where(F.col("_items").isNotNull())
     amounts = F.transform("_items", lambda m: m["amount"])
-    readable = F.col("_total").rlike(MONEY) & F.forall(amounts, lambda a: F.coalesce(a.rlike(MONEY), F.lit(False)))
-    total = F.when(readable, F.col("_total").try_cast("decimal(12,2)"))
+    readable = as_money(F.col("_total")).isNotNull() & F.forall(amounts, lambda a: as_money(a).isNotNull())
+    total = F.when(readable, as_money(F.col("_total")))
     lines_total = F.when(
         readable,
-        F.aggregate(amounts, F.lit(0).cast("decimal(22,2)"), lambda acc, a: (acc + a.cast("decimal(12,2)")).cast("decimal(22,2)")),
+        F.aggregate(amounts, F.lit(0).cast("decimal(22,2)"), lambda acc, a: (acc + as_money(a)).cast("decimal(22,2)")),
     )
     status = F.when(~readable, F.lit("unparsable")).when(total == lines_total, F.lit("match")).otherwise(F.lit("mismatch"))
     return nested.select("path", "line_no", "order_id", total.alias("total"), lines_total.alias("lines_total"),
@@ -134,6 +134,10 @@ def duplicate_feed_files(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("copies"),
         F.min_by("path", F.struct("received_at", "path")).alias("first_path"),
     ).where(F.col("copies") >= 2)
+    # written first, so that a content delivered very often is a skewed join that Spark can split
+    path = new_output_dir(spark, "duplicate_feed_files")
+    groups.write.parquet(path)
+    groups = spark.read.schema(groups.schema).parquet(path)
     return files.join(groups, ["_digest", "_len"]).select("path", "source_name", "received_at", "first_path", "copies")
 
 
@@ -193,7 +197,9 @@ def ingest_feed_files(spark: SparkSession, base_dir: str, run_id: str = RUN_ID,
 
 def load_feed_lines(lines: DataFrame, file_failures: DataFrame, target: DataFrame, out_dir: str, run_id: str, run_at: dt.datetime) -> None:
     """Dead letters for every failure (keeping the raw line), then accepted
-    records upserted into the destination, the latest updated_at winning."""
+    records upserted into the destination, the latest updated_at winning.  A
+    record without a readable change time counts as older than any other, so
+    it is loaded only if the order has no other version."""
     failed = lines.where(F.col("outcome") != "accepted").select(
         "source_name", F.when(F.col("shape_error").isNotNull(), F.lit("extract")).otherwise(F.col("stage")).alias("stage"),
         F.col("outcome").alias("error_type"),
@@ -210,7 +216,7 @@ def load_feed_lines(lines: DataFrame, file_failures: DataFrame, target: DataFram
     accepted = lines.where(F.col("outcome") == "accepted").select(
         "order_id", "customer_id", "status", "total", "currency", "order_date",
         as_timestamp(F.trim("updated_at")).alias("updated_at"), "source_name", "received_at", "path", "line_no",
-    ).where(F.col("updated_at").isNotNull())
+    )
     winners = latest_per_key(accepted, ["order_id"], ["updated_at", "received_at", "path", "line_no"])
     merge_latest(target, winners, run_at).write.mode("overwrite").parquet(f"{out_dir}/destination")
 

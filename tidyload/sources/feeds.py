@@ -47,7 +47,7 @@ def decode_files(files: DataFrame, sources: DataFrame) -> DataFrame:
     utf16_mark = F.substring(content, 1, 2) == F.lit(bytearray(b"\xff\xfe"))
     after_mark = F.substring(content, 4, 1 << 30).cast("string")
     whole = content.cast("string")
-    first_is_utf8 = F.lower(F.element_at(encodings, 1)).isin("utf-8", "utf8")
+    first_is_utf8 = F.lower(F.try_element_at(encodings, F.lit(1))).isin("utf-8", "utf8")
     plain_utf8 = ~utf8_mark & ~utf16_mark & F.coalesce(first_is_utf8, F.lit(False)) & F.is_valid_utf8(whole)
     jvm_text = F.when(utf8_mark, F.when(F.is_valid_utf8(after_mark), after_mark)).when(plain_utf8, whole)
     needs_python = ~utf8_mark & ~plain_utf8

@@ -63,12 +63,12 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str, spread_small: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, base_dir: str, name: str, spread_small: bool = False) -> DataFrame:
     """Read table ``name`` from ``base_dir`` with its declared schema.
 
     ``spread_small`` spreads a table that arrives in fewer splits than the
-    cluster has cores (see :func:`tidyload.session.spread`); pass False to
-    keep the file's own metadata columns selectable.
+    cluster has cores (see :func:`tidyload.session.spread`), at the price of a
+    shuffle; it suits small tables that feed expensive steps.
     """
     from tidyload.session import spread
 
