@@ -130,13 +130,8 @@ WHERE regexp_full_match(trim(order_id), '[0-9]+') AND regexp_full_match(trim(ite
   AND TRY_CAST(trim(order_id) AS BIGINT) IS NOT NULL AND TRY_CAST(trim(item_no) AS INTEGER) IS NOT NULL
 """
 
-RECONCILE_ORDER_TOTALS = CHECKED_ORDERS + r"""
-, headers AS (
-  SELECT v_order_id AS order_id, v_total AS total FROM (
-    SELECT *, row_number() OVER (PARTITION BY v_order_id
-      ORDER BY updated_at DESC, extracted_at DESC, file_path DESC, line_no DESC) AS rn
-    FROM checked WHERE v_error IS NULL) WHERE rn = 1
-), l AS (
+LINE_TOTALS = r"""
+, l AS (
   SELECT TRY_CAST(trim(order_id) AS BIGINT) AS oid, TRY_CAST(trim(item_no) AS INTEGER) AS item,
          TRY_CAST(trim(amount) AS DECIMAL(12,2)) AS amt, extracted_at, file_path, row_no
   FROM order_line_records
@@ -147,6 +142,23 @@ RECONCILE_ORDER_TOTALS = CHECKED_ORDERS + r"""
     SELECT *, row_number() OVER (PARTITION BY oid, item ORDER BY extracted_at DESC, file_path DESC, row_no DESC) AS rn
     FROM l WHERE oid IS NOT NULL AND item IS NOT NULL AND amt IS NOT NULL) WHERE rn = 1 GROUP BY oid
 )
+"""
+
+LOAD_RECONCILED_ORDERS = CHECKED_ORDERS + LINE_TOTALS + """
+SELECT w.v_order_id AS order_id, w.v_total AS total, CAST(ll.lines_total AS DECIMAL(22,2)) AS lines_total,
+  CASE WHEN ll.lines_total <> w.v_total THEN 'TransformError' WHEN t.updated_at > w.updated_at THEN 'stale'
+       WHEN t.order_id IS NOT NULL THEN 'updated' ELSE 'inserted' END AS outcome
+FROM winners w LEFT JOIN ll ON ll.oid = w.v_order_id LEFT JOIN target_orders t ON t.order_id = w.v_order_id
+"""
+
+RECONCILE_ORDER_TOTALS = CHECKED_ORDERS + r"""
+, headers AS (
+  SELECT v_order_id AS order_id, v_total AS total FROM (
+    SELECT *, row_number() OVER (PARTITION BY v_order_id
+      ORDER BY updated_at DESC, extracted_at DESC, file_path DESC, line_no DESC) AS rn
+    FROM checked WHERE v_error IS NULL) WHERE rn = 1
+)
+""" + LINE_TOTALS + """
 SELECT h.order_id, h.total, CAST(ll.lines_total AS DECIMAL(22,2)) AS lines_total, coalesce(ll.line_count, 0) AS line_count,
   CASE WHEN ll.lines_total IS NULL THEN 'no_lines' WHEN h.total = ll.lines_total THEN 'match' ELSE 'mismatch' END AS status
 FROM headers h LEFT JOIN ll ON ll.oid = h.order_id
