@@ -185,6 +185,13 @@ def test_articles_inside_other_elements():
     assert wrappers.main_text(page, None) == "Head\nText one\na\nb\nLast"
 
 
+def test_articles_without_article_elements():
+    page = """<head><meta charset=utf-8><title>T</title><body class="comments-open"><div id="page-header">Site</div><div class="post">
+    <div class="post-header"><h1>Head</h1><p class="byline">By A</p></div><table><tr><td>x<td>y</table><pre>a
+      b</pre>&lt;tag&gt; &#233;<hr/>end</div><div class="sidebar">More</div><article class="comment">Me too</article>"""
+    assert wrappers.main_text(page, None) == "Head\nBy A\nx\ny\na b\n<tag> é\nend"
+
+
 def test_repeats_fold_into_groups():
     tokens = [(k, [i]) for i, k in enumerate("a b c b c b c d d".split())]
     assert wrappers.fold(tokens) == [("a", [0]), ("(b c)+", [1, 2, 3, 4, 5, 6]), ("d", [7, 8])]

@@ -47,14 +47,16 @@ OPEN_ENDED = frozenset("p li dt dd td th tr h1 h2 h3 h4 h5 h6 option caption".sp
 APART_TAGS = frozenset("nav aside footer form dialog menu head fieldset".split())
 #: Words in class, id or role that say the same of any element.
 APART_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising adsense alert banner breadcrumb breadcrumbs byline comment comments "
+    "ad ads advert adverts advertisement advertising adsense alert banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies dialog disqus footer form gdpr login menu modal nav navbar "
     "navigation newsletter notice notices notification pager pagination popup promo promotion promoted recommended "
     "related replies reply respond search share sharing sidebar signup skip social sponsor sponsored subscribe "
     "toolbar widget".split()
 )
-#: Page headers; inside an article they hold its headline.
+#: Page headers.  Those of an article hold its headline.
 HEADER_WORDS = frozenset("header masthead".split())
+ARTICLE_WORDS = frozenset("article content entry post story".split())
+COMMENT_WORDS = frozenset("comment comments reply replies".split())
 
 
 class Block:
@@ -68,10 +70,11 @@ class Block:
 
 def noisy(tag: str, attributes: str, in_article: bool) -> bool:
     """Does an element stand apart from the article?"""
-    if tag in ("html", "body", "main", "article") and "comment" not in attributes.lower():
+    if tag in ("html", "body", "main"):
         return False
-    if tag in APART_TAGS or (tag == "header" and not in_article):
+    if tag in APART_TAGS:
         return True
+    named: set[str] = set()
     for name, value in ATTRIBUTE.findall(attributes):
         name, value = name.lower(), value.strip("\"'").lower()
         if name == "hidden" or (name == "aria-hidden" and value == "true"):
@@ -79,10 +82,12 @@ def noisy(tag: str, attributes: str, in_article: bool) -> bool:
         if name == "style":
             if re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value):
                 return True
-        elif words := set(re.split(r"[^a-z]+", value)):
-            if words & APART_WORDS or (words & HEADER_WORDS and not in_article):
-                return True
-    return False
+        else:
+            named.update(re.split(r"[^a-z]+", value))
+    if tag == "article":
+        return bool(named & COMMENT_WORDS)
+    page_header = (tag == "header" or named & HEADER_WORDS) and not in_article and not named & ARTICLE_WORDS
+    return bool(named & APART_WORDS or page_header)
 
 
 def read_page(page: str) -> tuple[list[tuple[str, list[int]]], list[Block]]:
@@ -120,6 +125,8 @@ def read_page(page: str) -> tuple[list[tuple[str, list[int]]], list[Block]]:
         if not inline:
             flush()
             tag_now = "" if closing else tag
+        if skipped == "head" and tag == "body":
+            skipped = ""  # the closing tag of the head may be missing
         if skipped:
             if tag == skipped:
                 depth += -1 if closing else 1
