@@ -1,9 +1,16 @@
 import datetime as dt
+import glob
+import os
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from tidyload.functions.text import moment
 from tidyload.operators import checkpoints as cp
 from tidyload.operators import dead_letters as dl
+from tidyload.plans import REPLAY_RUN_AT, dead_letters
+from tidyload.session import shared_dir
 from tidyload.sources.tables import DEAD_LETTERS, FEED_SOURCES
 
 AS_OF = dt.datetime(2025, 4, 1)
@@ -102,3 +109,16 @@ def test_replay_store_keeps_history_and_drops_loaded_letters(spark, sf_dir):
     assert after.where("run_id = 'replay-test'").count() == len(rejected)
     keys = spark.read.parquet(f"{out}/loaded_keys").collect()
     assert {r["dead_letter_id"] for r in keys} == loaded and all(len(r["idempotency_key"]) == 64 for r in keys)
+
+
+def test_replay_report_adds_up_to_the_replay(spark, tables):
+    report = {r.source_name: r for r in dead_letters.replay_load_report(spark, tables).collect()}
+    fates = Counter((r.source_name, r.status) for r in dead_letters.replay_dead_letters(spark, tables).collect())
+    assert report
+    for name, row in report.items():
+        assert (row.loaded, row.rejected) == (fates[name, "loaded"], fates[name, "rejected"])
+        assert row.due == row.loaded + row.rejected and row.rows_changed <= row.loaded
+    # rows of the new destination that carry the replay's load time
+    folders = sorted(glob.glob(f"{shared_dir(spark).removeprefix('file:')}/tidyload/replay_load_report/*"), key=os.path.getmtime)
+    loaded = spark.read.parquet(f"{folders[-1]}/destination").filter(F.col("loaded_at") == moment(REPLAY_RUN_AT))
+    assert Counter(r.source_name for r in loaded.collect()) == Counter({n: r.rows_changed for n, r in report.items() if r.rows_changed})

@@ -68,13 +68,14 @@ def merge_latest(
 
 def winner_outcomes(winners: DataFrame, target: DataFrame) -> DataFrame:
     """``inserted``, ``updated`` or ``superseded`` for each winner against the
-    target's version of the same key."""
+    target's version of the same key.  A winner without a change time is older
+    than any version."""
     t = target.select(F.col("order_id"), F.col("updated_at").alias("_t_updated_at"))
     j = winners.join(t, "order_id", "left")
     return j.withColumn(
         "outcome",
         F.when(F.col("_t_updated_at").isNull(), F.lit("inserted"))
-        .when(F.col("_t_updated_at") > F.col("updated_at"), F.lit("superseded"))
+        .when(F.col("updated_at").isNull() | (F.col("_t_updated_at") > F.col("updated_at")), F.lit("superseded"))
         .otherwise(F.lit("updated")),
     )
 

@@ -15,7 +15,7 @@ from tidyload.operators.latest import latest_per_key
 from tidyload.operators.profile import row_digest
 from tidyload.operators.sessions import gap_runs
 from tidyload.operators.orders import ORDER_RAW_FIELDS, check_orders, failing
-from tidyload.operators.upsert import merge_latest
+from tidyload.operators.upsert import merge_latest, winner_outcomes
 from tidyload.plans import AS_OF, REPLAY_RUN_AT, RUN_AT, RUN_ID
 from tidyload.session import new_output_dir
 from tidyload.sources.tables import read_table
@@ -283,6 +283,15 @@ def replay_until_settled(spark: SparkSession, base_dir: str, as_of: dt.datetime
     return replayed.unionByName(rest)
 
 
+def _replay_winners(loaded: DataFrame) -> DataFrame:
+    """The latest version of each order among loaded letters."""
+    return latest_per_key(
+        loaded.select("order_id", "customer_id", "status", "total", "currency", "order_date", "updated_at",
+                      "source_name", "failed_at", "dead_letter_id"),
+        ["order_id"], ["updated_at", "failed_at", "dead_letter_id"],
+    )
+
+
 def replay(
     store: DataFrame,
     status: DataFrame,
@@ -311,12 +320,7 @@ def replay(
     keyed.select("dead_letter_id", "order_id", "idempotency_key").write.mode("overwrite").parquet(
         f"{out_dir}/loaded_keys"
     )
-    winners = latest_per_key(
-        keyed.select("order_id", "customer_id", "status", "total", "currency", "order_date", "updated_at",
-                     "source_name", "failed_at", "dead_letter_id"),
-        ["order_id"], ["updated_at", "failed_at", "dead_letter_id"],
-    )
-    merge_latest(target, winners, run_at).write.mode("overwrite").parquet(f"{out_dir}/destination")
+    merge_latest(target, _replay_winners(loaded), run_at).write.mode("overwrite").parquet(f"{out_dir}/destination")
     refailed = due.where(~F.col("passed")).select(
         "dead_letter_id", F.lit(run_id).alias("run_id"), "source_name", F.coalesce("stage", F.lit("validate")).alias("stage"),
         F.col("new_error_type").alias("error_type"),
@@ -346,6 +350,25 @@ def replay_dead_letters(
     return spark.read.parquet(f"{out}/fates")
 
 
+def replay_load_report(
+    spark: SparkSession, base_dir: str, as_of: dt.datetime = AS_OF, run_at: dt.datetime = REPLAY_RUN_AT,
+    run_id: str = "replay-20250401T0100",
+) -> DataFrame:
+    """Replay due letters and report per source how many were due, loaded and
+    rejected again, and how many destination rows they changed."""
+    out = new_output_dir(spark, "replay_load_report")
+    status = _latest_with_status(spark, base_dir, as_of)
+    target = read_table(spark, base_dir, "target_orders")
+    replay(dead_letters(spark, base_dir), status, target, out, run_id, run_at)
+    due = spark.read.parquet(f"{out}/judged")
+    counts = due.groupBy("source_name").agg(
+        F.count(F.lit(1)).alias("due"), F.count_if("passed").alias("loaded"), F.count_if(~F.col("passed")).alias("rejected")
+    )
+    written = winner_outcomes(_replay_winners(due.where(F.col("passed"))), target).where("outcome != 'superseded'")
+    changed = written.groupBy("source_name").agg(F.count(F.lit(1)).alias("rows_changed"))
+    return counts.join(changed, "source_name", "left").fillna(0, ["rows_changed"])
+
+
 def replay_due_forecast(spark: SparkSession, base_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Replay capacity planning: per source and hour, how many transient
     letters still backing off at ``as_of`` become due in that hour."""
