@@ -9,6 +9,8 @@ column, so the passing rows and the dead letters partition the input.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,11 +38,11 @@ DESTINATION_COLUMNS = (
 )
 
 
-def order_rules() -> dict[str, Column]:
+def order_rules(statuses: Sequence[str] = KNOWN_STATUSES) -> dict[str, Column]:
     """Rules a schema cannot express; applied to normalized rows."""
     return {
         "total_positive": F.col("total") > F.lit(0),
-        "known_status": F.col("status").isin(*KNOWN_STATUSES),
+        "known_status": F.col("status").isin(*statuses),
     }
 
 
@@ -59,7 +61,7 @@ def normalize_orders(df: DataFrame) -> DataFrame:
     )
 
 
-def check_orders(records: DataFrame) -> DataFrame:
+def check_orders(records: DataFrame, statuses: Sequence[str] = KNOWN_STATUSES) -> DataFrame:
     """Validate, normalize and apply the rules to raw order records.
 
     Adds ``_raw`` (the delivered fields), typed ``order_id``, ``customer_id``,
@@ -67,7 +69,7 @@ def check_orders(records: DataFrame) -> DataFrame:
     ``error_message``, ``failed_rules``, ``stage`` and ``error_type``.
     """
     checked = validate(keep_raw(records), ORDER_FIELDS)
-    ruled = check_rules(normalize_orders(checked), order_rules())
+    ruled = check_rules(normalize_orders(checked), order_rules(statuses))
     invalid = F.col("error_message").isNotNull()
     broken = F.size("failed_rules") > F.lit(0)
     return ruled.withColumns(

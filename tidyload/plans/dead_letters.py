@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from tidyload.operators import dead_letters as dl
 from tidyload.operators.latest import latest_per_key
 from tidyload.operators.profile import row_digest
 from tidyload.operators.sessions import gap_runs
-from tidyload.operators.orders import ORDER_RAW_FIELDS, check_orders, failing
+from tidyload.operators.orders import KNOWN_STATUSES, ORDER_RAW_FIELDS, check_orders, failing
 from tidyload.operators.upsert import merge_latest, winner_outcomes
 from tidyload.plans import AS_OF, REPLAY_RUN_AT, RUN_AT, RUN_ID
 from tidyload.session import new_output_dir
@@ -103,7 +104,7 @@ def build_replay_batch(spark: SparkSession, base_dir: str, as_of: dt.datetime =
     )
 
 
-def _judge_payloads(p: DataFrame) -> DataFrame:
+def _judge_payloads(p: DataFrame, statuses: Sequence[str] = KNOWN_STATUSES) -> DataFrame:
     """Run due payloads through the order checks: ``passed`` and the error
     type a failing payload is stored again with."""
     letter_cols = [c for c in p.columns if c not in (*ORDER_RAW_FIELDS, "error_type", "error_message", "stage")]
@@ -111,7 +112,7 @@ def _judge_payloads(p: DataFrame) -> DataFrame:
         *letter_cols, *[F.col(f"p_{f}").alias(f) for f in ORDER_RAW_FIELDS if f != "updated_at"],
         as_timestamp(F.col("p_updated_at")).alias("updated_at"),
     )
-    checked = check_orders(records)
+    checked = check_orders(records, statuses)
     ok = F.coalesce(F.col("is_object"), F.lit(False)) & F.col("error_type").isNull()
     return checked.withColumn("passed", ok).withColumn(
         "new_error_type",
@@ -299,6 +300,7 @@ def replay(
     out_dir: str,
     run_id: str,
     run_at: dt.datetime,
+    statuses: Sequence[str] = KNOWN_STATUSES,
 ) -> DataFrame:
     """Retry due letters and report every letter's fate.
 
@@ -309,8 +311,9 @@ def replay(
     (attempt history included) and adds one row per re-failed letter with
     one more attempt.  ``status`` holds one row per letter (its latest
     attempt) with its replay status; ``store`` is the store it came from.
+    Orders may have any of ``statuses``.
     """
-    due = _judge_payloads(_payload_columns(status.where(F.col("status") == "due")))
+    due = _judge_payloads(_payload_columns(status.where(F.col("status") == "due")), statuses)
     # Payload parsing runs in Python; write the judged letters once so the
     # load, the next store and the report read them instead of redoing it.
     due.write.mode("overwrite").parquet(f"{out_dir}/judged")
@@ -369,6 +372,28 @@ def replay_load_report(
     return counts.join(changed, "source_name", "left").fillna(0, ["rows_changed"])
 
 
+def reprocess_permanent_letters(
+    spark: SparkSession, base_dir: str, accepted_statuses: Sequence[str] = (*KNOWN_STATUSES, "ON_HOLD"),
+    run_at: dt.datetime = REPLAY_RUN_AT, run_id: str = "reprocess-20250401T0100",
+) -> DataFrame:
+    """Run every permanent letter again after the rules were changed to accept
+    ``accepted_statuses``, and say what became of each.
+
+    Orders that pass now are loaded and their letters leave the store; the
+    others stay with one more attempt and their new error.  Letters that are
+    not permanent are left alone.
+    """
+    out = new_output_dir(spark, "reprocess_permanent_letters")
+    latest = dl.classify(dl.latest_attempt(dead_letters(spark, base_dir)))
+    status = latest.withColumn("old_error_type", F.col("error_type")).withColumn(
+        "status", F.when(F.col("failure_class") == "permanent", F.lit("due")).otherwise(F.col("failure_class"))
+    )
+    replay(dead_letters(spark, base_dir), status, read_table(spark, base_dir, "target_orders"), out, run_id, run_at, accepted_statuses)
+    return spark.read.parquet(f"{out}/judged").select(
+        "dead_letter_id", "source_name", "old_error_type", F.coalesce("new_error_type", F.lit("loaded")).alias("outcome")
+    )
+
+
 def replay_due_forecast(spark: SparkSession, base_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Replay capacity planning: per source and hour, how many transient
     letters still backing off at ``as_of`` become due in that hour."""

@@ -186,3 +186,11 @@ REPLAY_DUE_FORECAST = LETTER_STATUS + """
 SELECT source_name, date_trunc('hour', next_due_at) AS due_hour, count(*) AS letters, max(attempts) AS max_attempts
 FROM letters WHERE status = 'waiting' GROUP BY ALL
 """
+
+REPROCESS_PERMANENT_LETTERS = LETTER_STATUS + """
+SELECT dead_letter_id, source_name, error_type AS old_error_type,
+  CASE WHEN NOT coalesce(p_valid, false) THEN 'ValidationError'
+       WHEN p_rules OR (upper(trim(p_status)) = 'ON_HOLD' AND TRY_CAST(trim(p_total) AS DECIMAL(12,2)) > 0) THEN 'loaded'
+       ELSE 'TransformError' END AS outcome
+FROM judged WHERE failure_class = 'permanent'
+"""

@@ -189,3 +189,22 @@ SELECT source_name, file_path, count(*) AS rows, count(outcome_error) AS rejecte
        count(outcome_error) / count(*) AS reject_ratio
 FROM checked GROUP BY source_name, file_path
 """
+
+ORDER_STATUS_HISTORY = CHECKED_ORDERS + """
+, one AS (
+  SELECT v_order_id AS order_id, n_status AS status, updated_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY v_order_id, updated_at
+                                 ORDER BY extracted_at DESC, file_path DESC, line_no DESC) AS nth FROM ok)
+  WHERE nth = 1
+), marked AS (
+  SELECT *, CASE WHEN status IS DISTINCT FROM lag(status) OVER w THEN 1 ELSE 0 END AS starts
+  FROM one WINDOW w AS (PARTITION BY order_id ORDER BY updated_at)
+), numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY order_id ORDER BY updated_at) AS run FROM marked
+), periods AS (
+  SELECT order_id, run, min(status) AS status, min(updated_at) AS valid_from, count(*) AS versions
+  FROM numbered GROUP BY order_id, run
+)
+SELECT order_id, status, valid_from, lead(valid_from) OVER (PARTITION BY order_id ORDER BY run) AS valid_to, versions
+FROM periods
+"""
