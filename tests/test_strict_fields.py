@@ -50,7 +50,7 @@ def test_times_do_not_depend_on_the_session_zone(spark, tmp_path):
                 F.lit("m").alias("error_message"), F.lit("{}").alias("p"),
             )
             path = str(tmp_path / zone.replace("/", "-"))
-            dl.write_dead_letters(dl.to_dead_letters(letters, "r", moment, payload=F.col("p")), path)
+            dl.write_run(dl.to_dead_letters(letters, "r", moment, payload=F.col("p")), path, "r")
             found.append((*key, dl.read_dead_letters(spark, path).first().failed_at))
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,30 +74,47 @@ def to_dead_letters(
     )
 
 
-def write_dead_letters(letters: DataFrame, path: str, fmt: str = "json") -> None:
-    """Store letters partitioned by source and run.
+def _by_folder(letters: DataFrame) -> DataFrame:
+    """Distinct letters, each folder's rows in one task or a few.
 
-    Dynamic partition overwrite replaces exactly the partitions this write
-    touches, so repeating a run replaces its letters instead of adding copies.
-    Letters are distinct before they are written.  Range partitioning on
-    (source, run, id) sends each folder's rows to one task, or a few when a
-    run is large, so the store gets about one file per folder while a run
-    holding most letters is still split across tasks.  The explicit task count
-    keeps adaptive execution from merging the write into a few tasks that
-    would then open every folder's file one after another.
+    Range partitioning on (source, run, id) gives the store about one file per
+    folder while a run holding most letters is still split across tasks.  The
+    explicit task count keeps adaptive execution from merging the write into a
+    few tasks that would then open every folder's file one after another.
     """
     spark = letters.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism * 4, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    distinct = letters.select(*DEAD_LETTER_COLUMNS).dropDuplicates()
+    return distinct.repartitionByRange(tasks, "source_name", "run_id", "dead_letter_id")
+
+
+def write_run(letters: DataFrame, path: str, run_id: str) -> None:
+    """Store the letters of one run, partitioned by run and source.
+
+    The run's folder is replaced as a whole, so repeating a run adds no copies
+    and leaves no letter of a source that has stopped failing.
+    """
     (
-        letters.select(*DEAD_LETTER_COLUMNS)
-        .dropDuplicates()
-        .repartitionByRange(tasks, "source_name", "run_id", "dead_letter_id")
+        _by_folder(letters)
+        .drop("run_id")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("source_name", "run_id")
-        .format(fmt)
+        .partitionBy("source_name")
         .option("timestampNTZFormat", TIME_FORMAT)
-        .save(path)
+        .json(f"{path}/run_id={quote(run_id, safe='')}")
+    )
+
+
+def write_store(letters: DataFrame, path: str) -> None:
+    """Write a whole store, all runs included, into a new folder.
+
+    Tasks move their own files into place, which spares Spark's driver a
+    rename per run and source; the store is complete once ``_SUCCESS`` exists.
+    """
+    (
+        _by_folder(letters)
+        .write.partitionBy("run_id", "source_name")
+        .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+        .parquet(path)
     )
 
 

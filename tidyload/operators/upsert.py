@@ -8,7 +8,7 @@ combine of :func:`tidyload.operators.latest.latest_per_key`.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,10 +26,13 @@ def _ts(value: dt.datetime | Column | None) -> Column:
     return moment(value)
 
 
-def order_winners(passing_rows: DataFrame, order_by: Sequence[str] = VERSION_ORDER) -> DataFrame:
-    """Latest passing version per order_id, with the columns the merge needs."""
+def order_winners(
+    passing_rows: DataFrame, order_by: Sequence[str] = VERSION_ORDER, extra: Sequence[str] = ()
+) -> DataFrame:
+    """Latest passing version per order_id, with the columns the merge needs
+    and any ``extra`` ones."""
     cols = ["order_id", "customer_id", "status", "total", "currency", "order_date",
-            "updated_at", "extracted_at", "file_path", "line_no", "source_name"]
+            "updated_at", "extracted_at", "file_path", "line_no", "source_name", *extra]
     return latest_per_key(passing_rows.select(*cols), ["order_id"], order_by)
 
 
@@ -131,17 +134,21 @@ def load_outcomes(checked: DataFrame, target: DataFrame, by: Sequence[str] = ())
 STATE_VERSION_COLUMNS = ("_v_extracted_at", "_v_file_path", "_v_line_no")
 
 
-def as_state(destination: DataFrame) -> DataFrame:
-    """A destination table as the state of an incremental load."""
+def as_state(destination: DataFrame, extra: Mapping[str, str] | None = None) -> DataFrame:
+    """A destination table as the state of an incremental load.  ``extra``
+    names further columns, with their types, that loaded rows will carry."""
     return destination.select(
         *DESTINATION_COLUMNS,
         F.lit(None).cast("timestamp_ntz").alias("_v_extracted_at"),
         F.lit(None).cast("string").alias("_v_file_path"),
         F.lit(None).cast("int").alias("_v_line_no"),
+        *[F.lit(None).cast(t).alias(c) for c, t in (extra or {}).items()],
     )
 
 
-def merge_versioned(state: DataFrame, winners: DataFrame, run_at: dt.datetime | Column | None) -> DataFrame:
+def merge_versioned(
+    state: DataFrame, winners: DataFrame, run_at: dt.datetime | Column | None, extra: Sequence[str] = ()
+) -> DataFrame:
     """One incremental upsert step on a state table.
 
     ``winners`` holds one row per order_id with the destination columns and
@@ -153,15 +160,16 @@ def merge_versioned(state: DataFrame, winners: DataFrame, run_at: dt.datetime |
     of equal updated_at, so the step is a union and an aggregate that
     combines on the map side, with no join.  Applying the same batch twice
     changes nothing, and any split of the records into steps ends in the same
-    table as one load of them all.
+    table as one load of them all.  ``extra`` columns travel with their row.
     """
-    cols = [*DESTINATION_COLUMNS, *STATE_VERSION_COLUMNS]
+    cols = [*DESTINATION_COLUMNS, *STATE_VERSION_COLUMNS, *extra]
     incoming = winners.select(
         *[c for c in DESTINATION_COLUMNS if c != "loaded_at"],
         _ts(run_at).alias("loaded_at"),
         F.col("extracted_at").alias("_v_extracted_at"),
         F.col("file_path").alias("_v_file_path"),
         F.col("line_no").alias("_v_line_no"),
+        *extra,
     ).select(*cols)
     both = state.select(*cols).unionByName(incoming)
     rank = F.struct(

@@ -18,6 +18,11 @@ def _fs(spark: SparkSession, root: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def exists(spark: SparkSession, root: str) -> bool:
+    fs, path = _fs(spark, root)
+    return fs.exists(path)
+
+
 def version_path(root: str, n: int) -> str:
     return f"{root.rstrip('/')}/v{n:08d}"
 

@@ -180,7 +180,7 @@ def incremental_order_load(
     checked = check_orders(read)
     merged = merge_latest(base, order_winners(passing(checked)), run_at)
     versions.write_version(merged, dest_root, (existing[-1] + 1) if existing else 1)
-    dl.write_dead_letters(dl.to_dead_letters(failing(checked), run_id, run_at), f"{out_dir}/dead_letters")
+    dl.write_run(dl.to_dead_letters(failing(checked), run_id, run_at), f"{out_dir}/dead_letters", run_id)
     newest = {r["source_name"]: r["newest"] for r in cp.max_cursor_per_source(read, "updated_at").collect()}
     new = cp.advance_points(points_text, newest, {s: "timestamp" for s in sources})
     if save_checkpoint:

@@ -12,6 +12,7 @@ from tidyload.functions.failures import BREAKER_COOLDOWN_S, BREAKER_THRESHOLD, f
 from tidyload.functions.keys import digits_key
 from tidyload.functions.text import as_bigint, as_timestamp, moment
 from tidyload.operators import dead_letters as dl
+from tidyload.operators import versions
 from tidyload.operators.latest import latest_per_key
 from tidyload.operators.profile import row_digest
 from tidyload.operators.sessions import gap_runs
@@ -39,8 +40,8 @@ def write_dead_letters(spark: SparkSession, base_dir: str, run_id: str = RUN_ID,
     replaces the run's partition, so the store holds each letter once."""
     letters = dl.to_dead_letters(failing(check_orders(read_table(spark, base_dir, "order_records"))), run_id, run_at)
     path = new_output_dir(spark, "write_dead_letters")
-    dl.write_dead_letters(letters, path)
-    dl.write_dead_letters(letters, path)
+    dl.write_run(letters, path, run_id)
+    dl.write_run(letters, path, run_id)
     back = dl.read_dead_letters(spark, path)
     fields = F.from_json("payload", PAYLOAD_SCHEMA)
     return back.select(
@@ -242,11 +243,23 @@ def dead_letter_backlog_age(spark: SparkSession, base_dir: str, as_of: dt.dateti
 
 
 def compact_dead_letters(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rewrite the store without rows stored twice, into a new folder that
-    replaces the old store only once it is complete, and read it back."""
-    path = new_output_dir(spark, "compact_dead_letters")
-    dl.write_dead_letters(dead_letters(spark, base_dir), path, fmt="parquet")
-    return dl.read_dead_letters(spark, path, fmt="parquet")
+    """Rewrite the store without rows stored twice and read it back."""
+    root = new_output_dir(spark, "compact_dead_letters")
+    compact_store(dead_letters(spark, base_dir), root)
+    return current_store(spark, root)
+
+
+def compact_store(store: DataFrame, root: str) -> None:
+    """Write ``store`` without repeated rows as the next version under
+    ``root``.  Readers of the current version move to it once it is complete."""
+    existing = versions.complete_versions(store.sparkSession, root)
+    dl.write_store(store, versions.version_path(root, existing[-1] + 1 if existing else 1))
+
+
+def current_store(spark: SparkSession, root: str) -> DataFrame:
+    """The latest complete version of a store kept under ``root``."""
+    newest = versions.complete_versions(spark, root)[-1]
+    return dl.read_dead_letters(spark, versions.version_path(root, newest), fmt="parquet")
 
 
 def _replay_rounds(status: DataFrame, as_of: dt.datetime) -> DataFrame:
@@ -332,7 +345,7 @@ def replay(
         (F.col("attempts") + 1).alias("attempts"), moment(run_at).alias("failed_at"),
     )
     kept = store.select(*dl.DEAD_LETTER_COLUMNS).join(loaded.select("dead_letter_id"), "dead_letter_id", "left_anti")
-    dl.write_dead_letters(kept.unionByName(refailed), f"{out_dir}/dead_letters", fmt="parquet")
+    dl.write_store(kept.unionByName(refailed), f"{out_dir}/dead_letters")
     fates = due.select(
         "dead_letter_id", "source_name",
         F.when(F.col("passed"), F.lit("loaded")).otherwise(F.lit("rejected")).alias("status"), "attempts",

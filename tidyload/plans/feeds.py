@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tidyload.functions.text import as_money, as_timestamp
 from tidyload.operators import dead_letters as dl
 from tidyload.operators.latest import latest_per_key
-from tidyload.operators.orders import check_orders
-from tidyload.operators.upsert import merge_latest
+from tidyload.operators.orders import DESTINATION_COLUMNS, check_orders
+from tidyload.operators.upsert import merge_latest, order_winners
 from tidyload.plans import RUN_AT, RUN_ID
 from tidyload.session import new_output_dir
 from tidyload.sources import feeds
@@ -30,6 +30,19 @@ def _decoded(spark: SparkSession, base_dir: str) -> DataFrame:
     return feeds.decode_files(_files(spark, base_dir), _sources(spark, base_dir))
 
 
+def _decoded_once(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """The decoded files, written so that every later step reads their text
+    instead of decoding them again."""
+    return decoded_once(_decoded(spark, base_dir), out_dir)
+
+
+def decoded_once(decoded: DataFrame, out_dir: str) -> DataFrame:
+    """``decoded`` as written to ``out_dir``, raw bytes kept only where no text was read."""
+    kept = decoded.withColumn("content", F.when(F.col("text").isNull(), F.col("content")))
+    kept.write.mode("overwrite").parquet(f"{out_dir}/decoded")
+    return decoded.sparkSession.read.schema(kept.schema).parquet(f"{out_dir}/decoded")
+
+
 def decode_feed_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every partner file decoded with its source's fallback encodings."""
     return _decoded(spark, base_dir).select("path", "source_name", "encoding", "bom", "text", "error_type")
@@ -100,7 +113,8 @@ def _enabled(decoded: DataFrame) -> DataFrame:
 def malformed_feed_lines(spark: SparkSession, base_dir: str, run_id: str = RUN_ID, run_at: dt.datetime = RUN_AT) -> DataFrame:
     """Partner files and lines that cannot be parsed at all, quarantined as
     dead letters at stage extract and returned with a reason."""
-    decoded = _enabled(_decoded(spark, base_dir))
+    path = new_output_dir(spark, "malformed_feed_lines")
+    decoded = _enabled(_decoded_once(spark, base_dir, path))
     bad_files = decoded.where(F.col("text").isNull()).select(
         "path", "source_name", F.lit(None).cast("int").alias("line_no"), F.lit("decoding").alias("reason"),
         F.lit(None).cast("string").alias("raw"),
@@ -116,8 +130,7 @@ def malformed_feed_lines(spark: SparkSession, base_dir: str, run_id: str = RUN_I
         F.concat(F.lit("unparsable input: "), F.col("reason")).alias("error_message"),
         F.to_json(F.struct("path", "line_no", "raw"), {"ignoreNullFields": "false"}).alias("_payload"),
     )
-    path = new_output_dir(spark, "malformed_feed_lines")
-    dl.write_dead_letters(dl.to_dead_letters(letters, run_id, run_at, payload=F.col("_payload")), path)
+    dl.write_run(dl.to_dead_letters(letters, run_id, run_at, payload=F.col("_payload")), f"{path}/dead_letters", run_id)
     return out
 
 
@@ -180,9 +193,9 @@ def ingest_feed_files(spark: SparkSession, base_dir: str, run_id: str = RUN_ID,
     """Full batch run over partner files: one outcome per record line, with
     accepted records upserted and every failure dead-lettered."""
     out_dir = new_output_dir(spark, "ingest_feed_files")
-    lines, file_failures = feed_outcomes(_decoded(spark, base_dir))
-    # Decoding and parsing run in Python; write their result once so the
-    # letters, the load and the report all read it instead of redoing it.
+    lines, file_failures = feed_outcomes(_decoded_once(spark, base_dir, out_dir))
+    # Parsing runs in Python; write its result once so the letters, the load
+    # and the report all read it instead of redoing it.
     lines.write.mode("overwrite").parquet(f"{out_dir}/checked_lines")
     file_failures.write.mode("overwrite").parquet(f"{out_dir}/file_failures")
     lines = spark.read.parquet(f"{out_dir}/checked_lines")
@@ -212,18 +225,52 @@ def load_feed_lines(lines: DataFrame, file_failures: DataFrame, target: DataFram
         F.to_json(F.struct("path", "line_no", "line"), {"ignoreNullFields": "false"}).alias("_payload"),
     )
     letters = dl.to_dead_letters(failed.unionByName(whole), run_id, run_at, payload=F.col("_payload"))
-    dl.write_dead_letters(letters, f"{out_dir}/dead_letters")
-    accepted = lines.where(F.col("outcome") == "accepted").select(
+    dl.write_run(letters, f"{out_dir}/dead_letters", run_id)
+    winners = order_winners(accepted_versions(lines))
+    merge_latest(target, winners, run_at).write.mode("overwrite").parquet(f"{out_dir}/destination")
+
+
+def accepted_versions(lines: DataFrame) -> DataFrame:
+    """Accepted record lines as order versions, comparable with other order
+    records: the file's arrival counts as the extraction time."""
+    return lines.where(F.col("outcome") == "accepted").select(
         "order_id", "customer_id", "status", "total", "currency", "order_date",
-        as_timestamp(F.trim("updated_at")).alias("updated_at"), "source_name", "received_at", "path", "line_no",
+        as_timestamp(F.trim("updated_at")).alias("updated_at"), F.col("received_at").alias("extracted_at"),
+        F.col("path").alias("file_path"), "line_no", "source_name",
     )
-    winners = latest_per_key(accepted, ["order_id"], ["updated_at", "received_at", "path", "line_no"])
-    merge_latest(target, winners, run_at).write.mode("overwrite").parquet(f"{out_dir}/destination")
+
+
+# Where a destination row came from and the daily load that wrote it.
+ROW_LINEAGE = {"path": "string", "line_no": "int", "load_day": "date"}
+
+
+def load_with_lineage(target: DataFrame, lines: DataFrame, run_at: dt.datetime) -> DataFrame:
+    """The destination after loading accepted partner lines, each row with the
+    file and line it came from and its load day; NULL for rows that stay.
+
+    Days load in order and a later version always wins, so all days are merged
+    at once: the row that stands is the one that loading day by day leaves.
+    """
+    winners = order_winners(accepted_versions(lines)).withColumns(
+        {"path": F.col("file_path"), "load_day": F.to_date("extracted_at")}
+    )
+    before = target.select("*", *[F.lit(None).cast(t).alias(c) for c, t in ROW_LINEAGE.items()])
+    return merge_latest(before, winners, run_at, columns=(*DESTINATION_COLUMNS, *ROW_LINEAGE))
+
+
+def feed_file_lineage(spark: SparkSession, base_dir: str, run_at: dt.datetime = RUN_AT) -> DataFrame:
+    """The file, line and daily load behind every destination row that came
+    from a partner file, written together with the rows themselves."""
+    out = new_output_dir(spark, "feed_file_lineage")
+    lines, _ = feed_outcomes(_decoded_once(spark, base_dir, out))
+    load_with_lineage(read_table(spark, base_dir, "target_orders"), lines, run_at).write.parquet(f"{out}/destination")
+    loaded = spark.read.parquet(f"{out}/destination").where(F.col("path").isNotNull())
+    return loaded.select("order_id", "source_name", *ROW_LINEAGE)
 
 
 def latest_partner_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """The latest accepted version of every partner order, with its file."""
-    lines, _ = feed_outcomes(_decoded(spark, base_dir))
+    lines, _ = feed_outcomes(_decoded_once(spark, base_dir, new_output_dir(spark, "latest_partner_orders")))
     accepted = lines.where(F.col("outcome") == "accepted").select(
         "order_id", "customer_id", "status", "total", "currency", "order_date",
         as_timestamp(F.trim("updated_at")).alias("updated_at"), "received_at", "path", "line_no",
