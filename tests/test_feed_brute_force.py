@@ -11,7 +11,7 @@ import duckdb
 import pytest
 
 from tidyload.functions.codecs import decode_bytes
-from tidyload.plans import feeds
+from tidyload.plans import all_sources, feeds
 
 FIELDS = ("order_id", "customer_id", "status", "total", "currency", "order_date", "updated_at", "note")
 KNOWN = {"PENDING", "PAID", "SHIPPED", "DELIVERED", "CANCELLED", "REFUNDED"}
@@ -103,14 +103,21 @@ def outcome(rec):
     return "accepted", int(oid)
 
 
+def changed_at(text):
+    """A change time, or the earliest time when it does not read as one."""
+    if text is None or not re.fullmatch(r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,6})?", text.strip(" ")):
+        return dt.datetime.min
+    return dt.datetime.fromisoformat(text.strip(" "))
+
+
 @pytest.fixture(scope="module")
 def parsed(tables):
     sf_dir = tables
     conf = {s: (enc, fmt, on) for s, enc, fmt, on in duckdb.sql(
         f"SELECT source_name, encodings, format, enabled FROM '{sf_dir}/feed_sources.parquet'").fetchall()}
-    rows = duckdb.sql(f"SELECT path, source_name, content FROM '{sf_dir}/feed_files.parquet'").fetchall()
-    out = {"outcomes": Counter(), "csv": {}, "jsonl": {}, "encoding": Counter()}
-    for path, source, content in rows:
+    rows = duckdb.sql(f"SELECT path, source_name, content, received_at FROM '{sf_dir}/feed_files.parquet'").fetchall()
+    out = {"outcomes": Counter(), "csv": {}, "jsonl": {}, "encoding": Counter(), "accepted": []}
+    for path, source, content, received_at in rows:
         enc, fmt, on = conf.get(source, (["utf-8"], None, None))
         encoding, bom, text = decode_bytes(content, enc)
         out["encoding"][(source, encoding or "failed", bom)] += 1
@@ -139,6 +146,8 @@ def parsed(tables):
                 continue
             kind, oid = outcome(rec)
             out["outcomes"][(path, no, oid, kind)] += 1
+            if kind == "accepted":
+                out["accepted"].append((oid, changed_at(rec.get("updated_at")), received_at, path, no, source))
     return out
 
 
@@ -218,3 +227,41 @@ def test_malformed_feed_lines(spark, tables, parsed):
                 expected[(path, no, "field_count")] += n
     csv_only = Counter({k: v for k, v in got.items() if k[2] in ("field_count", "decoding")})
     assert csv_only == expected
+
+
+def test_feed_file_lineage(spark, tables, parsed):
+    stored = dict(duckdb.sql(f"SELECT order_id, updated_at FROM '{tables}/target_orders.parquet'").fetchall())
+    last = {}
+    for oid, *version in parsed["accepted"]:
+        last[oid] = max(last.get(oid, version), version)
+    expected = {
+        (oid, source, path, no, received_at.date())
+        for oid, (at, received_at, path, no, source) in last.items() if oid not in stored or not stored[oid] > at
+    }
+    got = [tuple(r) for r in feeds.feed_file_lineage(spark, tables).collect()]
+    assert len(got) == len(expected) and set(got) == expected
+
+
+def test_latest_partner_orders(spark, tables, parsed):
+    last = {}
+    for oid, at, received_at, path, no, _ in parsed["accepted"]:
+        if at > dt.datetime.min:
+            last[oid] = max(last.get(oid, (at, received_at, path, no)), (at, received_at, path, no))
+    got = {r["order_id"]: (r["updated_at"], r["path"]) for r in feeds.latest_partner_orders(spark, tables).collect()}
+    assert got == {oid: (at, path) for oid, (at, _, path, _) in last.items()}
+
+
+def test_ingest_all_sources_partner_counts(spark, tables, parsed):
+    points = dict(duckdb.sql(f"SELECT source_name, value FROM '{tables}/resume_points.parquet'").fetchall())
+    files = duckdb.sql(f"SELECT path, source_name, received_at FROM '{tables}/feed_files.parquet'").fetchall()
+    after = {p: s for p, s, at in files if s not in points or at > dt.datetime.fromisoformat(points[s])}
+    expected = Counter()
+    for (path, _, _, kind), n in parsed["outcomes"].items():
+        if path in after and kind != "UnknownExtractorError":
+            expected[(after[path], kind == "accepted")] += n
+    rows = [r for r in all_sources.ingest_all_sources(spark, tables).collect() if r["source_name"].startswith("partner")]
+    assert rows
+    for r in rows:
+        assert (r["accepted"], r["rejected"]) == (expected[(r["source_name"], True)], expected[(r["source_name"], False)])
+        assert r["records"] == r["accepted"] + r["rejected"]
+        assert r["read_to"] == max(at for _, s, at in files if s == r["source_name"])

@@ -79,10 +79,10 @@ def since_filter(
     ``points`` maps source names to parsed values.  ``inclusive`` uses ``>=``,
     safe for non-unique cursors because the upsert is idempotent.
     """
+    if not points:
+        return F.lit(True)
     c = F.col(cursor)
     if source_col is None:
-        if not points:
-            return F.lit(True)
         (value,) = points.values()
         return (c >= _literal(value)) if inclusive else (c > _literal(value))
     cond = None
@@ -90,10 +90,7 @@ def since_filter(
         after = (c >= _literal(value)) if inclusive else (c > _literal(value))
         term = (F.col(source_col) == F.lit(name)) & after
         cond = term if cond is None else cond | term
-    without = F.col(source_col).isNull()
-    if points:
-        without = without | ~F.col(source_col).isin(*sorted(points))
-    return without if cond is None else cond | without
+    return cond | F.col(source_col).isNull() | ~F.col(source_col).isin(*sorted(points))
 
 
 def extract_since(
