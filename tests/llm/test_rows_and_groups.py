@@ -1,5 +1,6 @@
 """Sharding, mixing and near-duplicate grouping on rows made up for the tests."""
 
+import heapq
 import random
 from fractions import Fraction
 
@@ -62,6 +63,20 @@ def test_apportion_deals_each_block_to_the_highest_quotient():
             held[best] += 1
 
 
+def test_apportion_gives_small_targets_beside_a_large_one_their_blocks():
+    targets = [3_000_000.0, *[200_000.0] * 10, *[75.0 + i % 3 for i in range(2000)]]
+    queue = [(-Fraction(t), i, 0) for i, t in enumerate(targets)]
+    heapq.heapify(queue)
+    held = [0] * len(targets)
+    for blocks in range(40_001):
+        if blocks % 8000 == 0:
+            assert mixing.apportion(targets, blocks) == held
+        _, i, n = queue[0]
+        held[i] += 1
+        heapq.heapreplace(queue, (-Fraction(targets[i]) / (2 * n + 3), i, n + 1))
+    assert min(held) == 1
+
+
 def test_capped_targets_share_again_what_a_capped_source_leaves():
     assert mixing.capped_targets([10, 100, 100], [1, 1, 1], 150, 2) == [20, 65, 65]
     assert mixing.capped_targets([0, 0], [3, 1], 0, 2) == [0, 0]

@@ -38,13 +38,16 @@ def apportion(targets: Sequence[float], blocks: int) -> list[int]:
     block goes to the highest quotient target / (2 * blocks held + 1), the
     first of the list on a tie.
 
-    Every target starts just below its proportional share, so the number of
-    steps follows the number of sources and not the number of blocks.
+    All targets start from their quotients by one common divisor, rounded.
+    With n targets, the divisor total / (blocks - n / 2) gives at most
+    ``blocks`` in sum and at least ``blocks`` - n, so these are blocks that go
+    to the highest quotients and at most n are left to deal one by one.
     """
     total = sum(map(Fraction, targets))
     if not total:
         return [0] * len(targets)
-    held = [max(0, int(Fraction(t) * blocks / total) - 1) for t in targets]
+    doubled = max(0, 2 * blocks - sum(t > 0 for t in targets))
+    held = [int((Fraction(t) * doubled / total + 1) / 2) for t in targets]
     queue = [(-Fraction(t) / (2 * n + 1), i) for i, (t, n) in enumerate(zip(targets, held, strict=True)) if t]
     heapq.heapify(queue)
     for _ in range(blocks - sum(held)):
