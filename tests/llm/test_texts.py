@@ -1,5 +1,6 @@
 """Operators that judge, clean or search texts made up for the tests."""
 
+import json
 import random
 import re
 from itertools import product
@@ -179,6 +180,13 @@ def test_wrappers_tell_repeated_texts_from_articles(spark):
     assert (found[30].text, found[31].text, found[32].text) == ("a", "", "")
 
 
+def test_a_text_of_its_own_stays_where_other_pages_repeat_one():
+    page = "<div><h1>{}</h1></div><h2>{}</h2><p>{}</p>"
+    wrapper = json.dumps(wrappers.infer_wrapper([page.format(f"Head {i}", "Summary", f"Text {i}") for i in range(12)]))
+    assert wrappers.main_text(page.format("Head", "Summary", "Text"), wrapper) == "Head\nText"
+    assert wrappers.main_text(page.format("Head", "Own heading", "Text"), wrapper) == "Head\nOwn heading\nText"
+
+
 def test_articles_inside_other_elements():
     page = """<main><article><header><h1>Head</h1></header><p>Text <i>one</i></p><ul><li>a<li>b</ul><p class="share">tweet<p>Last
     <footer>tags</footer></article><section id=comments><article>A long comment, longer than the article itself, by far.</article></section></main>"""

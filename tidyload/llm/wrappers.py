@@ -15,6 +15,7 @@ from difflib import SequenceMatcher
 from functools import lru_cache
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -216,11 +217,16 @@ def align(wrapper: list[Part], page: list[tuple[str, str]]) -> list[Part]:
     return merged
 
 
+def text_hash(text: str) -> int:
+    """A signed 64-bit hash of a text."""
+    return xxhash.xxh3_64_intdigest(text.encode("utf-8", "replace")) - (1 << 63)
+
+
 def infer_wrapper(pages: Sequence[str]) -> list[list]:
     """The wrapper of some pages of one host: ``[key, repeated]`` for each part.
 
-    ``repeated`` marks texts that REPEATED different pages or more have in
-    common.  Copies of a page count once, so that an article isn't taken for
+    ``repeated`` is the hash of a text that REPEATED different pages or more
+    have in common, else None.  Copies of a page count once, so that an article isn't taken for
     a notice.
     """
     wrapper: list[Part] | None = None
@@ -233,11 +239,11 @@ def infer_wrapper(pages: Sequence[str]) -> list[list]:
         seen.add(whole)
         texts = [(key, "\n".join(blocks[i].text for i in held)) for key, held in fold(tokens)]
         wrapper = [Part(*t) for t in texts] if wrapper is None else align(wrapper, texts)
-    return [[part.key, bool(part.text) and part.pages >= REPEATED] for part in wrapper or []]
+    return [[part.key, text_hash(part.text) if part.text and part.pages >= REPEATED else None] for part in wrapper or []]
 
 
 @lru_cache(256)
-def loaded(wrapper: str) -> tuple[list[str], list[bool]]:
+def loaded(wrapper: str) -> tuple[list[str], list[int | None]]:
     parts = json.loads(wrapper)
     return [key for key, _ in parts], [repeated for _, repeated in parts]
 
@@ -246,18 +252,20 @@ def main_text(page: str, wrapper: str | None) -> str:
     """The article of a page: its blocks in order, one a line.
 
     Blocks in elements apart, such as menus, adverts and comments, are left
-    out, as are texts that the wrapper marks as repeated.  If the page has
+    out, as are texts that equal the one the wrapper has repeated there.  If the page has
     ``article`` elements, or else ``main``, the one with most text is the article.
     """
     tokens, blocks = read_page(page)
     left_out = {i for i, block in enumerate(blocks) if block.apart}
     if wrapper:
         keys, repeated = loaded(wrapper)
-        if any(repeated):
+        if any(part is not None for part in repeated):
             folded = fold(tokens)
             for kind, a, b, c, _ in matches(keys, [key for key, _ in folded]):
                 if kind == "equal":
-                    left_out.update(i for k in range(a, b) if repeated[k] for i in folded[c + k - a][1])
+                    for part, (_, held) in zip(repeated[a:b], folded[c : c + b - a], strict=True):
+                        if part is not None and part == text_hash("\n".join(blocks[i].text for i in held)):
+                            left_out.update(held)
     kept = [block for i, block in enumerate(blocks) if i not in left_out]
     for main in (0, 1):
         sizes: dict[int, int] = {}
