@@ -193,6 +193,12 @@ def test_articles_inside_other_elements():
     assert wrappers.main_text(page, None) == "Head\nText one\na\nb\nLast"
 
 
+def test_articles_of_several_elements():
+    page = """<div>Site</div><main><h1>Head</h1><p>Lead<article><p>First part</article><article class="teaser">Read this too</article>
+    <article><p>The second part is longer</article></main><article>Third</article><div>Imprint</div>"""
+    assert wrappers.main_text(page, None) == "Head\nLead\nFirst part\nThe second part is longer\nThird"
+
+
 def test_articles_without_article_elements():
     page = """<head><meta charset=utf-8><title>T</title><body class="comments-open"><div id="page-header">Site</div><div class="post">
     <div class="post-header"><h1>Head</h1><p class="byline">By A</p></div><table><tr><td>x<td>y</table><pre>a

@@ -57,16 +57,20 @@ APART_WORDS = frozenset(
 #: Page headers.  Those of an article hold its headline.
 HEADER_WORDS = frozenset("header masthead".split())
 ARTICLE_WORDS = frozenset("article content entry post story".split())
-COMMENT_WORDS = frozenset("comment comments reply replies".split())
+#: Words that tell comments and teasers of other articles from articles.
+OTHER_ARTICLE_WORDS = frozenset(
+    "comment comments reply replies teaser teasers related recommended promo promoted promotion sponsored "
+    "advert advertisement".split()
+)
 
 
 class Block:
-    """A run of text between block tags."""
+    """A run of text between block tags; ``inside`` a main or article element or not."""
 
-    __slots__ = ("text", "apart", "area")
+    __slots__ = ("text", "apart", "inside")
 
-    def __init__(self, text: str, apart: bool, area: int):
-        self.text, self.apart, self.area = text, apart, area
+    def __init__(self, text: str, apart: bool, inside: bool):
+        self.text, self.apart, self.inside = text, apart, inside
 
 
 def noisy(tag: str, attributes: str, in_article: bool) -> bool:
@@ -86,7 +90,7 @@ def noisy(tag: str, attributes: str, in_article: bool) -> bool:
         else:
             named.update(re.split(r"[^a-z]+", value))
     if tag == "article":
-        return bool(named & COMMENT_WORDS)
+        return bool(named & OTHER_ARTICLE_WORDS)
     page_header = (tag == "header" or named & HEADER_WORDS) and not in_article and not named & ARTICLE_WORDS
     return bool(named & APART_WORDS or page_header)
 
@@ -102,14 +106,14 @@ def read_page(page: str) -> tuple[list[tuple[str, list[int]]], list[Block]]:
     line: list[str] = []
     tag_now = ""
     skipped, depth = "", 0  # the outermost element apart, and how many of its name are open
-    area, areas, articles = 0, 0, []
+    articles: list[str] = []  # open main and article elements
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(line)).split())
         line.clear()
         if text:
             tokens.append((f"#{tag_now}", [len(blocks)]))
-            blocks.append(Block(text, bool(skipped), area))
+            blocks.append(Block(text, bool(skipped), bool(articles)))
 
     for match in TOKEN.finditer(page):
         text = match[5]
@@ -146,11 +150,10 @@ def read_page(page: str) -> tuple[list[tuple[str, list[int]]], list[Block]]:
             tokens.append((f"<{tag}!", []))
         elif tag in ("article", "main"):
             if not closing:
-                areas += 1
-                articles.append((tag, area))
-                area = 2 * areas + (tag == "main")
-            elif articles and articles[-1][0] == tag:
-                area = articles.pop()[1]
+                articles.append(tag)
+            elif tag in articles:
+                while articles.pop() != tag:
+                    pass
             tokens.append((f"<{closing}{tag}", []))
         elif not inline and tag not in OPEN_ENDED:
             tokens.append((f"<{closing}{tag}", []))
@@ -253,7 +256,7 @@ def main_text(page: str, wrapper: str | None) -> str:
 
     Blocks in elements apart, such as menus, adverts and comments, are left
     out, as are texts that equal the one the wrapper has repeated there.  If the page has
-    ``article`` elements, or else ``main``, the one with most text is the article.
+    text in ``main`` or ``article`` elements, all of that is the article.
     """
     tokens, blocks = read_page(page)
     left_out = {i for i, block in enumerate(blocks) if block.apart}
@@ -267,15 +270,8 @@ def main_text(page: str, wrapper: str | None) -> str:
                         if part is not None and part == text_hash("\n".join(blocks[i].text for i in held)):
                             left_out.update(held)
     kept = [block for i, block in enumerate(blocks) if i not in left_out]
-    for main in (0, 1):
-        sizes: dict[int, int] = {}
-        for block in kept:
-            if block.area and block.area % 2 == main:
-                sizes[block.area] = sizes.get(block.area, 0) + len(block.text)
-        if sizes:
-            article = max(sizes, key=lambda area: (sizes[area], -area))
-            kept = [block for block in kept if block.area == article]
-            break
+    if any(block.inside for block in kept):
+        kept = [block for block in kept if block.inside]
     return "\n".join(block.text for block in kept)
 
 
