@@ -1,6 +1,5 @@
 """Operators that judge, clean or search texts made up for the tests."""
 
-import json
 import random
 import re
 from itertools import product
@@ -180,11 +179,36 @@ def test_wrappers_tell_repeated_texts_from_articles(spark):
     assert (found[30].text, found[31].text, found[32].text) == ("a", "", "")
 
 
-def test_a_text_of_its_own_stays_where_other_pages_repeat_one():
-    page = "<div><h1>{}</h1></div><h2>{}</h2><p>{}</p>"
-    wrapper = json.dumps(wrappers.infer_wrapper([page.format(f"Head {i}", "Summary", f"Text {i}") for i in range(12)]))
-    assert wrappers.main_text(page.format("Head", "Summary", "Text"), wrapper) == "Head\nText"
-    assert wrappers.main_text(page.format("Head", "Own heading", "Text"), wrapper) == "Head\nOwn heading\nText"
+def test_repeated_texts_are_found_over_all_pages_of_a_host(spark):
+    page = "<div><h1>{}</h1></div>{}<p>{}</p>"
+    notice, summary = "<div>We moved.</div>", "<h2>Summary</h2>"
+    texts = {i: (f"Head {i}", f"Text {i}") for i in range(400)}
+    # a notice on every twentieth page of a large host
+    rows = [(i, "http://large.example/", page.format(h, notice if i % 20 == 0 else "", t)) for i, (h, t) in texts.items()]
+    # a host that mostly has copies of one page
+    rows += [(1000 + i, "http://copies.example/", page.format(*("Copy", "", "Same") if i > 4 else (f"Head {i}", notice, f"Text {i}"))) for i in range(200)]
+    # a heading that most pages share, and one page with its own
+    rows += [(2000 + i, "http://own.example/", page.format(f"Head {i}", summary if i else "<h2>Own heading</h2>", f"Text {i}")) for i in range(13)]
+    # near copies with one headline beside other pages
+    rows += [(3000 + i, "http://near.example/", page.format("News" if i < 12 else f"Head {i}", "", f"Text {i}")) for i in range(30)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in wrappers.extract_text(pages).collect()}
+    assert all(found[i] == f"{h}\n{t}" for i, (h, t) in texts.items())
+    assert all(found[1000 + i] == ("Copy\nSame" if i > 4 else f"Head {i}\nText {i}") for i in range(200))
+    assert found[2000] == "Head 0\nOwn heading\nText 0" and all(found[2000 + i] == f"Head {i}\nText {i}" for i in range(1, 13))
+    assert all(found[3000 + i] == f"{'News' if i < 12 else f'Head {i}'}\nText {i}" for i in range(30))
+
+
+def test_every_page_matches_the_merged_wrapper():
+    rng = random.Random(9)
+    for _ in range(50):
+        shapes = [rng.choices("abcd", k=rng.randrange(1, 9)) for _ in range(6)]
+        wrapper = shapes[0]
+        for shape in shapes[1:]:
+            wrapper = wrappers.merge(wrapper, shape)
+        for shape in shapes:
+            places = wrappers.match(shape, wrapper)
+            assert places == sorted(set(places)) and [wrapper[i] for i in places] == shape
 
 
 def test_articles_inside_other_elements():

@@ -8,22 +8,20 @@ a host repeats from page to page, as menus and notices without telling tags do.
 from __future__ import annotations
 
 import html
-import json
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from difflib import SequenceMatcher
-from functools import lru_cache
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyload.llm.texts import Apart, read_table, utf8, written
+from tidyload.llm.texts import Apart, read_table, text_function, utf8, written
 from tidyload.llm.url_lists import host_of
 
-#: Pages of a host that its wrapper is inferred from.
-SAMPLE = 12
+#: Wrappers of a host that are merged into one at a time.
+GROUP = 16
 
 #: Pages with the same text from which on it counts as the host's own.
 REPEATED = 3
@@ -186,106 +184,119 @@ def fold(tokens: list[tuple[str, list[int]]], widest: int = 6) -> list[tuple[str
     return tokens
 
 
-class Part:
-    """A piece of a wrapper: its key, the text that all pages have there (None
-    for a slot) and how many pages have it at all."""
+def merge(wrapper: Sequence[str], other: Sequence[str]) -> list[str]:
+    """The wrapper that matches what either of two matches.
 
-    __slots__ = ("key", "text", "pages")
-
-    def __init__(self, key: str, text: str | None, pages: int = 1):
-        self.key, self.text, self.pages = key, text, pages
-
-
-def matches(keys: Sequence[str], others: Sequence[str]) -> Iterator[tuple[str, int, int, int, int]]:
-    """Alignment of two key sequences as difflib's opcodes."""
-    if keys == others:
-        return iter([("equal", 0, len(keys), 0, len(others))])
-    return iter(SequenceMatcher(None, keys, others, autojunk=False).get_opcodes())
-
-
-def align(wrapper: list[Part], page: list[tuple[str, str]]) -> list[Part]:
-    """Generalize a wrapper so that it matches one more page.
-
-    Where tokens agree, texts that differ become a slot.  What only one side
-    has becomes optional.
+    What only one of them has becomes optional, so both are found in the
+    result from left to right.
     """
-    merged: list[Part] = []
-    for kind, a, b, c, d in matches([part.key for part in wrapper], [key for key, _ in page]):
-        if kind == "equal":
-            for part, (_, text) in zip(wrapper[a:b], page[c:d], strict=True):
-                merged.append(Part(part.key, part.text if part.text == text else None, part.pages + 1))
-        else:
-            merged += wrapper[a:b]
-            merged += [Part(key, text) for key, text in page[c:d]]
+    if wrapper == other:
+        return list(wrapper)
+    merged: list[str] = []
+    for kind, a, b, c, d in SequenceMatcher(None, wrapper, other, autojunk=False).get_opcodes():
+        merged += wrapper[a:b]
+        if kind != "equal":
+            merged += other[c:d]
     return merged
 
 
+def match(shape: Sequence[str], wrapper: Sequence[str]) -> list[int]:
+    """The part of the wrapper that each token of a page takes, each the first that is left."""
+    places, at = [], -1
+    for key in shape:
+        at = wrapper.index(key, at + 1)
+        places.append(at)
+    return places
+
+
 def text_hash(text: str) -> int:
     """A signed 64-bit hash of a text."""
     return xxhash.xxh3_64_intdigest(text.encode("utf-8", "replace")) - (1 << 63)
 
 
-def infer_wrapper(pages: Sequence[str]) -> list[list]:
-    """The wrapper of some pages of one host: ``[key, repeated]`` for each part.
+def page_parts(page: bytes | None) -> tuple[str, int, list[int | None]]:
+    """The keys of a page's folded tokens, one a line, a hash of its whole
+    text and one of each token's text; None for tokens without text."""
+    tokens, blocks = read_page((page or b"").decode("utf-8", "replace"))
+    folded = fold(tokens)
+    texts = ["\n".join(blocks[i].text for i in held if not blocks[i].apart) for _, held in folded]
+    whole = text_hash("\n".join(block.text for block in blocks if not block.apart))
+    return "\n".join(key for key, _ in folded), whole, [text_hash(text) if text else None for text in texts]
 
-    ``repeated`` is the hash of a text that REPEATED different pages or more
-    have in common, else None.  Copies of a page count once, so that an article isn't taken for
-    a notice.
-    """
-    wrapper: list[Part] | None = None
-    seen = set()
-    for page in pages:
-        tokens, blocks = read_page(page)
-        whole = "\n".join(b.text for b in blocks if not b.apart)
-        if whole in seen:
-            continue
-        seen.add(whole)
-        texts = [(key, "\n".join(blocks[i].text for i in held)) for key, held in fold(tokens)]
-        wrapper = [Part(*t) for t in texts] if wrapper is None else align(wrapper, texts)
-    return [[part.key, text_hash(part.text) if part.text and part.pages >= REPEATED else None] for part in wrapper or []]
-
-
-@lru_cache(256)
-def loaded(wrapper: str) -> tuple[list[str], list[int | None]]:
-    parts = json.loads(wrapper)
-    return [key for key, _ in parts], [repeated for _, repeated in parts]
 
-
-def main_text(page: str, wrapper: str | None) -> str:
+def main_text(page: str, repeated: Sequence[int] | None) -> str:
     """The article of a page: its blocks in order, one a line.
 
     Blocks in elements apart, such as menus, adverts and comments, are left
-    out, as are texts that equal the one the wrapper has repeated there.  If the page has
+    out, as are the folded tokens at the places ``repeated``.  If the page has
     text in ``main`` or ``article`` elements, all of that is the article.
     """
     tokens, blocks = read_page(page)
     left_out = {i for i, block in enumerate(blocks) if block.apart}
-    if wrapper:
-        keys, repeated = loaded(wrapper)
-        if any(part is not None for part in repeated):
-            folded = fold(tokens)
-            for kind, a, b, c, _ in matches(keys, [key for key, _ in folded]):
-                if kind == "equal":
-                    for part, (_, held) in zip(repeated[a:b], folded[c : c + b - a], strict=True):
-                        if part is not None and part == text_hash("\n".join(blocks[i].text for i in held)):
-                            left_out.update(held)
+    if repeated:
+        folded = fold(tokens)
+        left_out.update(i for place in repeated for i in folded[place][1])
     kept = [block for i, block in enumerate(blocks) if i not in left_out]
     if any(block.inside for block in kept):
         kept = [block for block in kept if block.inside]
     return "\n".join(block.text for block in kept)
 
 
-def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """One row per ``host`` with its ``wrapper`` as JSON, from SAMPLE of its
-    pages at most, chosen by a hash."""
-    place = F.row_number().over(Window.partitionBy("host").orderBy(F.xxhash64("url", "html"), "url"))
-    sampled = pages.select("host", "url", "html").dropna().withColumn("place", place).filter(F.col("place") <= SAMPLE)
-    grouped = sampled.groupBy("host").agg(F.sort_array(F.collect_list(F.struct("place", "html"))).getField("html").alias("pages"))
+def infer_wrappers(shapes: DataFrame) -> DataFrame:
+    """One row per ``host`` with its ``wrapper``, merged from all its distinct
+    ``shape`` values: GROUP or so at a time, in rounds until one is left."""
+
+    def merge_all(groups: pa.Array) -> pa.Array:
+        merged = []
+        for group in groups:
+            first, *others = (shape.split("\n") for shape in group.as_py())
+            for other in others:
+                first = merge(first, other)
+            merged.append("\n".join(first))
+        return pa.array(merged, pa.string())
+
+    merged = F.arrow_udf(merge_all, returnType="string")
+    wrappers = shapes.withColumnRenamed("shape", "wrapper")
+    while True:
+        counts = wrappers.groupBy("host").agg(F.ceil(F.count(F.lit(1)) / GROUP).alias("groups"))
+        if counts.join(wrappers.groupBy("host").count().filter("count > 1"), "host", "left_semi").isEmpty():
+            return wrappers
+        grouped = wrappers.join(counts, "host").groupBy("host", F.pmod(F.xxhash64("wrapper"), "groups").alias("group"))
+        lists = grouped.agg(F.sort_array(F.collect_list("wrapper")).alias("wrappers"))
+        wrappers = written(lists.select("host", merged("wrappers").alias("wrapper")), "page-wrappers")
+
+
+def repeated_parts(pages: DataFrame) -> DataFrame:
+    """For each ``host`` and ``page`` (a hash of ``html``) the places of its
+    folded tokens that hold the host's own texts; pages without any are left out.
+
+    A text is the host's own if REPEATED different pages or more have it at the
+    same part of the wrapper, and most pages with that part have such a text
+    there.  So a headline that some near copies share stays.  Copies of a page
+    count once.
+    """
+    found = text_function(page_parts, "shape string, whole long, texts array<long>")(F.col("html"))
+    parts = written(pages.dropna().select("host", "page", found.alias("found")).select("host", "page", "found.*"), "page-parts")
+    shapes = written(parts.select("host", "shape").distinct(), "page-shapes")
+
+    def match_all(shape_column: pa.Array, wrapper_column: pa.Array) -> pa.Array:
+        pairs = zip(shape_column.to_pylist(), wrapper_column, strict=True)
+        return pa.array([match(shape.split("\n"), wrapper.as_py().split("\n")) for shape, wrapper in pairs], pa.list_(pa.int32()))
+
+    matched = F.arrow_udf(match_all, returnType="array<int>")("shape", "wrapper")
+    places = written(shapes.join(infer_wrappers(shapes), "host").select("host", "shape", matched.alias("parts")), "page-places")
 
-    def infer(hosts: pa.Array) -> pa.Array:
-        return pa.array([json.dumps(infer_wrapper(pages.as_py())) for pages in hosts], pa.string())
+    def texts(rows: DataFrame, *columns: str) -> DataFrame:
+        placed = rows.join(places, ["host", "shape"])
+        each = placed.select("host", *columns, F.posexplode(F.arrays_zip("parts", "texts")).alias("place", "at"))
+        return each.select("host", *columns, "place", F.col("at.parts").alias("part"), F.col("at.texts").alias("text")).filter("text IS NOT NULL")
 
-    return grouped.select("host", F.arrow_udf(infer, returnType="string")("pages").alias("wrapper"))
+    once = parts.groupBy("host", "whole").agg(F.min(F.struct("shape", "texts")).alias("one")).select("host", "one.*")
+    counts = written(texts(once).groupBy("host", "part", "text").count(), "page-texts")
+    often = F.col("count") >= REPEATED
+    own = counts.groupBy("host", "part").agg(F.sum("count").alias("pages"), F.sum(F.when(often, F.col("count"))).alias("sharing"))
+    repeated = written(counts.filter(often).join(own.filter("2 * sharing > pages"), ["host", "part"]).select("host", "part", "text"), "page-repeats")
+    return texts(parts, "page").join(repeated, ["host", "part", "text"]).groupBy("host", "page").agg(F.collect_set("place").alias("repeated"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -297,15 +308,15 @@ def extract_text(pages: DataFrame) -> DataFrame:
     in ``url`` is read without a wrapper.
     """
     apart = Apart(pages)
-    rows = apart.rows.withColumn("host", host_of(apart["url"]))
-    wrappers = written(infer_wrappers(rows.select("host", apart["url"].alias("url"), apart["html"].alias("html"))), "page-wrappers")
+    rows = apart.rows.withColumns({"host": host_of(apart["url"]), "page": F.xxhash64(apart["html"])})
+    repeated = written(repeated_parts(rows.select("host", "page", apart["html"].alias("html"))), "page-repeated-parts")
 
-    def extract(page_column: pa.Array, wrapper_column: pa.Array) -> pa.Array:
-        pairs = zip(utf8(page_column), wrapper_column, strict=True)
-        return pa.array([main_text((page or b"").decode("utf-8", "replace"), wrapper.as_py()) for page, wrapper in pairs], pa.string())
+    def extract(page_column: pa.Array, repeated_column: pa.Array) -> pa.Array:
+        pairs = zip(utf8(page_column), repeated_column, strict=True)
+        return pa.array([main_text((page or b"").decode("utf-8", "replace"), places.as_py()) for page, places in pairs], pa.string())
 
     article = F.arrow_udf(extract, returnType="string").asNondeterministic()
-    found = rows.join(wrappers, "host", "left").withColumn("article", article(apart["html"], F.col("wrapper")))
+    found = rows.join(repeated, ["host", "page"], "left").withColumn("article", article(apart["html"], F.col("repeated")))
     return apart.restore(found, {"text": F.col("article"), "n_chars": F.length("article").cast("long")})
 
 
