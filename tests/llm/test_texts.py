@@ -78,13 +78,30 @@ def test_leaks_are_found_despite_substitutions(spark):
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     table = spark.createDataFrame(docs, "doc_id long, text string").withColumn("seed", F.lit("clash"))
     leaks = {(r.doc_id, r.item_id): r for r in decontaminate.find_leaks(table, benchmark).collect()}
-    assert set(leaks) == {(1, 0), (2, 1), (3, 2), (4, 3), (4, 1)}
+    assert set(leaks) == {(1, 0), (2, 1), (3, 2), (4, 3), (4, 1), (6, 4)}
     assert (leaks[4, 3].first_token, leaks[4, 3].last_token) == (0, 59)
     clean = decontaminate.without_leaks(table, benchmark)
-    assert clean.columns == table.columns and sorted(r.doc_id for r in clean.collect()) == [5, 6, 7, 8]
+    assert clean.columns == table.columns and sorted(r.doc_id for r in clean.collect()) == [5, 7, 8]
     assert decontaminate.find_leaks(table, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_of_short_items_and_scripts_without_spaces(spark):
+    items = [(0, "What is Ohm's law?"), (1, "水的沸点在海平面上是多少摄氏度"), (2, "เมืองหลวงของประเทศไทย"), (3, "日本の首都"), (4, "..."), (5, "Paris")]
+    docs = [
+        (0, "He asked: what is Ohm's law"),
+        (1, "问题：水的沸点在海平面上是多少摄氏度？答案是一百度。"),
+        (2, "ถามว่าเมืองหลวงของประเทศไทยคืออะไร"),
+        (3, "これは日本の首都です"),
+        (4, "What is the law of Ohm? 日本と首都 ... 水在海平面上"),
+        (5, "paris"),
+    ]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    leaks = decontaminate.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()
+    places = {(r.doc_id, r.item_id): (r.first_token, r.last_token) for r in leaks}
+    assert set(places) == {(i, i) for i in (0, 1, 2, 3, 5)}
+    assert places[0, 0] == (2, 6) and places[3, 3] == (3, 7) and places[5, 5] == (0, 0)
+
+
 def test_ngram_counts_equal_a_plain_count(monkeypatch):
     text = "Der Bär, der bär! été 42 x"
     plain = {}

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 import numpy as np
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,36 +27,53 @@ FILTER_BITS = 24
 #: Lower-cases A-Z and turns other ASCII characters but digits into spaces.
 PLAIN = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
 
+#: UTF-8 characters of scripts that set no spaces between words: Thai, Lao, Tibetan, Burmese, Khmer,
+#: Tai, Balinese, Javanese, Chinese and Japanese ones.
+UNSPACED = re.compile(
+    rb"\xe0[\xb8-\xbf][\x80-\xbf]|\xe1(?:[\x80\x81\x9e\x9f\xa5-\xaa\xac\xad][\x80-\xbf]|\x82[\x80-\x9f])"
+    rb"|[\xe3-\xe9][\x80-\xbf]{2}|\xea[\xa6\xa7][\x80-\xbf]|\xef[\xa4-\xab\xbc-\xbe][\x80-\xbf]|\xf0[\xa0-\xbf][\x80-\xbf]{2}"
+)
+
 #: Multiplier of each position under each mask.
 FACTORS = np.array(
     [[(0x9E3779B97F4A7C15 * (2 * i + 1 + 32 * m)) % 2**64 * int(mask[i]) for m, mask in enumerate(MASKS)] for i in range(SPAN)],
     np.uint64,
 )
+#: Multipliers for whole items of fewer than SPAN tokens, by their number.
+WHOLE = [np.array([(0x9E3779B97F4A7C15 * (2 * i + 1 + 32 * (len(MASKS) + n))) % 2**64 for i in range(n)], np.uint64) for n in range(SPAN)]
 SIDE = OVERLAP - SPAN
 
 SEEDS = "hits array<struct<seed long, at int, around array<long>>>, n_tokens int"
 
 
 def token_hashes(text: bytes | None) -> np.ndarray:
-    """Hashes of a text's runs of letters and digits, A-Z in lower case."""
-    tokens = (text or b"").translate(PLAIN).split()
+    """Hashes of a text's runs of letters and digits, A-Z in lower case.
+
+    In scripts without spaces each character is a token.
+    """
+    plain = (text or b"").translate(PLAIN)
+    tokens = (plain if plain.isascii() else UNSPACED.sub(rb" \g<0> ", plain)).split()
     return np.fromiter(map(xxhash.xxh3_64_intdigest, tokens), np.uint64, len(tokens))
 
 
-def seeds(text: bytes | None, known: np.ndarray | None, outside: int) -> tuple:
+def seeds(text: bytes | None, known: np.ndarray | None, outside: int, short: Sequence[int] = ()) -> tuple:
     """Seed hashes at every position of a text with the tokens around them.
 
-    With ``known``, a bitmap of seed hashes, only those that it holds.
+    With ``known``, a bitmap of seed hashes, only those that it holds, and
+    also those of whole items with as many tokens as ``short`` lists.  Without
+    it the text is an item, and one under SPAN tokens is one seed as a whole.
     ``outside`` stands for tokens beyond the text's ends.
     """
     tokens = token_hashes(text)
-    places = len(tokens) - SPAN + 1
-    if places <= 0:
-        return [], len(tokens)
-    padded = np.concatenate([np.full(SIDE, outside, np.uint64), tokens, np.full(SIDE, outside, np.uint64)]).view(np.int64)
+    if known is None and 0 < len(tokens) < SPAN:
+        short = [len(tokens)]
+    windows = np.lib.stride_tricks.sliding_window_view
+    rows = list((windows(tokens, SPAN) @ FACTORS).T) if len(tokens) >= SPAN else []
+    rows += [windows(tokens, n) @ WHOLE[n] for n in short if n <= len(tokens)]
+    padded = np.concatenate([np.full(SIDE, outside, np.uint64), tokens, np.full(SIDE + SPAN, outside, np.uint64)]).view(np.int64)
     hits = []
-    for mixed in (np.lib.stride_tricks.sliding_window_view(tokens, SPAN) @ FACTORS).T:
-        found = range(places)
+    for mixed in rows:
+        found = range(len(mixed))
         if known is not None:
             slot = mixed >> np.uint64(64 - FILTER_BITS)
             found = np.flatnonzero((known[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1)).tolist()
@@ -62,8 +82,10 @@ def seeds(text: bytes | None, known: np.ndarray | None, outside: int) -> tuple:
     return hits, len(tokens)
 
 
-def seed_rows(texts: DataFrame, id_column: str, text: Column, known: np.ndarray | None, outside: int) -> DataFrame:
-    found = text_function(lambda t: seeds(t, known, outside), SEEDS)(text)
+def seed_rows(
+    texts: DataFrame, id_column: str, text: Column, known: np.ndarray | None, outside: int, short: Sequence[int] = ()
+) -> DataFrame:
+    found = text_function(lambda t: seeds(t, known, outside, short), SEEDS)(text)
     rows = texts.select(F.col(id_column).alias("id"), found.alias("found"))
     return rows.select("id", "found.n_tokens", F.explode("found.hits").alias("hit")).select("id", "n_tokens", "hit.*")
 
@@ -75,8 +97,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, agreeing: float = 0.8) ->
     ``last_token`` of the overlap in the document and ``n_hits``.  A seed hit
     counts if it lies in OVERLAP successive tokens of the item (the whole
     item if it is shorter) of which at least ``agreeing`` equal the
-    document's at the same places.  Items under SPAN tokens, null texts and
-    documents that are shorter than that never match.
+    document's at the same places.  Items under SPAN tokens match where the
+    document holds all of their tokens in a row.  Null texts and texts without
+    tokens never match.
     """
     items = written(
         seed_rows(benchmark.select("item_id", "text").distinct(), "item_id", F.col("text"), None, 1).withColumnsRenamed(
@@ -94,7 +117,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, agreeing: float = 0.8) ->
     known = np.zeros(1 << (FILTER_BITS - 6), np.int64)
     for word, value in bits:
         known[word] = value
-    hits = seed_rows(docs, "doc_id", F.col("text"), known.view(np.uint64), 0).join(items, "seed")
+    short = sorted(n for (n,) in items.filter(F.col("item_tokens") < SPAN).select("item_tokens").distinct().collect())
+    hits = seed_rows(docs, "doc_id", F.col("text"), known.view(np.uint64), 0, short).join(items, "seed")
     equal = F.zip_with("around", "item_around", lambda a, b: (a == b).cast("int"))
     width = F.least(F.col("item_tokens"), F.lit(OVERLAP))
     starts = F.sequence(F.lit(1), F.lit(SPAN + 2 * SIDE + 1) - F.col("width"))
@@ -104,7 +128,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, agreeing: float = 0.8) ->
     )
     verified = hits.withColumns({"equal": equal, "width": width}).filter(overlapping)
     return verified.groupBy(F.col("id").alias("doc_id"), "item_id").agg(
-        F.min("at").alias("first_token"), (F.max("at") + SPAN - 1).alias("last_token"), F.count(F.lit(1)).alias("n_hits")
+        F.min("at").alias("first_token"),
+        F.max(F.col("at") + F.least("item_tokens", F.lit(SPAN)) - 1).alias("last_token"),
+        F.count(F.lit(1)).alias("n_hits"),
     )
 
 
