@@ -164,5 +164,12 @@ def test_near_duplicates_of_odd_rows(spark):
     found = {r.doc_id: r.component_id for r in simhash.near_duplicates(docs).collect()}
     assert found[7] == found[5] and found[1] == found[2] == found[4] == 1 and found[None] == found[9] == 9
     kept = simhash.one_of_each(docs)
-    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} >= {1, 9, None}
-    assert not {2, 4, 7} & {r.doc_id for r in kept.collect()}
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} >= {1, 9}
+    assert not {2, 4, 7, None} & {r.doc_id for r in kept.collect()}
+
+
+def test_one_of_each_tells_rows_with_equal_or_no_ids_apart(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(50)) for name in "abcd"]
+    rows = [(1, texts[0]), (2, texts[0]), (2, texts[1]), (3, texts[2]), (3, texts[2]), (None, texts[3]), (None, texts[3])]
+    kept = simhash.one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == [(texts[0], 1), (texts[1], 2), (texts[2], 3), (texts[3], None)]

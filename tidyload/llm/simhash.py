@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyload.llm.components import component_labels
-from tidyload.llm.texts import read_table, text_function, written
+from tidyload.llm.texts import Apart, read_table, text_function, written
 
 #: Shingles hashed at a time, so that very long texts take bounded memory.
 CHUNK = 1 << 16
@@ -183,9 +183,13 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """The rows of ``docs`` without near-duplicates: of each group the document
-    with the smallest id stays, unchanged.  Rows that repeat an id are one
-    document and rows without an id stay."""
-    groups = near_duplicates(docs, shingle)
-    dropped = written(groups.filter("doc_id != component_id").select("doc_id").distinct(), "near-duplicates")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """The rows of ``docs`` without near-duplicates: of each group one row
+    stays, unchanged, the one with the smallest id.  Rows that repeat an id
+    count one by one, and rows without an id come last."""
+    apart = Apart(docs)
+    # written out, so that the numbers of the rows stay the same
+    rows = written(apart.rows.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+    key = F.struct(apart["doc_id"].isNull().alias("missing"), apart["doc_id"].alias("doc_id"), "row")
+    groups = near_duplicates(rows.select(key.alias("key"), apart["text"].alias("text")), shingle, id_column="key")
+    dropped = written(groups.filter("key.row != component_id.row").select("key.row"), "near-duplicates")
+    return apart.restore(rows.join(dropped, "row", "left_anti"))
