@@ -216,6 +216,35 @@ def test_repeated_texts_are_found_over_all_pages_of_a_host(spark):
     assert all(found[3000 + i] == f"{'News' if i < 12 else f'Head {i}'}\nText {i}" for i in range(30))
 
 
+def test_later_captures_of_a_page_keep_their_article(spark):
+    rng = random.Random(11)
+    page = "<div><h1>{}</h1></div><div><p>{}</p></div><div>{}</div>"
+    head, story = prose(rng, 4), prose(rng, 60)
+    rows = [(i, "http://seen.example/a", page.format(head, story, f"Seen {i} times")) for i in range(4)]
+    rows += [(10 + i, "http://plain.example/a", f"<div>{story}</div><p>Seen {i} times") for i in range(4)]
+    found = {r.page_id: r.text for r in wrappers.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(found[i] == f"{head}\n{story}\nSeen {i} times" for i in range(4))
+    assert all(found[10 + i] == f"{story}\nSeen {i} times" for i in range(4))
+
+
+def test_parts_that_are_mostly_links_belong_to_the_host(spark):
+    rng = random.Random(12)
+    texts = {i: prose(rng, 30) for i in range(6)}
+    more = {i: f"<div><a href=/x>{prose(rng, 4)}</a> <a href=/y>{prose(rng, 4)}</a></div>" for i in texts}
+    rows = [(i, "http://links.example/", f"<section>{more[i]}</section><p>{t} <a href=/z>one link</a></p>") for i, t in texts.items()]
+    found = {r.page_id: r.text for r in wrappers.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"{t} one link" for i, t in texts.items()}
+
+
+def test_only_names_that_speak_of_the_element_itself_set_it_apart():
+    kept = ['id="content" class="has-sidebar"', 'class="entry topic-search"', 'class="related-work"', 'class="no-comments"']
+    for name in kept:
+        assert wrappers.main_text(f"<div {name}>Text</div>", None) == "Text", name
+    for name in ['class="sidebar"', 'class="x top-menu"', 'id="comments-list"', 'class="related posts"', "class=ad-1", 'role="search"']:
+        assert wrappers.main_text(f"<div {name}>Text</div>", None) == "", name
+    assert wrappers.main_text('<article>One<p class="notice">Mind the gap<p class="related-work">Two<p class="ad">Buy</article>', None) == "One\nMind the gap\nTwo"
+
+
 def test_every_page_matches_the_merged_wrapper():
     rng = random.Random(9)
     for _ in range(50):

@@ -52,6 +52,14 @@ APART_WORDS = frozenset(
     "related replies reply respond search share sharing sidebar signup skip social sponsor sponsored subscribe "
     "toolbar widget".split()
 )
+#: Of those, the words that say little inside an article, where the wrapper decides.
+VAGUE_WORDS = frozenset("alert banner complementary dialog menu notice notices notification notifications respond search sidebar skip toolbar widget".split())
+#: Words that may stand beside these in one name, as in "top-menu".  With any other word, as in "has-sidebar"
+#: or "related-work", the name speaks of something else and the wrapper decides.
+BESIDE_WORDS = frozenset(
+    "area articles bar block bottom box container content form global group inner item items link links list main more "
+    "open outer page panel posts primary row secondary section site slot stories text title top trail wrap wrapper".split()
+)
 #: Page headers.  Those of an article hold its headline.
 HEADER_WORDS = frozenset("header masthead".split())
 ARTICLE_WORDS = frozenset("article content entry post story".split())
@@ -63,12 +71,13 @@ OTHER_ARTICLE_WORDS = frozenset(
 
 
 class Block:
-    """A run of text between block tags; ``inside`` a main or article element or not."""
+    """A run of text between block tags; ``inside`` a main or article element or
+    not, and with ``linked`` characters in links."""
 
-    __slots__ = ("text", "apart", "inside")
+    __slots__ = ("text", "apart", "inside", "linked")
 
-    def __init__(self, text: str, apart: bool, inside: bool):
-        self.text, self.apart, self.inside = text, apart, inside
+    def __init__(self, text: str, apart: bool, inside: bool, linked: int):
+        self.text, self.apart, self.inside, self.linked = text, apart, inside, linked
 
 
 def noisy(tag: str, attributes: str, in_article: bool) -> bool:
@@ -78,6 +87,7 @@ def noisy(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in APART_TAGS:
         return True
     named: set[str] = set()
+    says: set[str] = set()
     for name, value in ATTRIBUTE.findall(attributes):
         name, value = name.lower(), value.strip("\"'").lower()
         if name == "hidden" or (name == "aria-hidden" and value == "true"):
@@ -86,11 +96,17 @@ def noisy(tag: str, attributes: str, in_article: bool) -> bool:
             if re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value):
                 return True
         else:
-            named.update(re.split(r"[^a-z]+", value))
+            for one in value.split():
+                words = set(re.findall(r"[a-z]+", one))
+                named |= words
+                if words <= APART_WORDS | OTHER_ARTICLE_WORDS | HEADER_WORDS | BESIDE_WORDS:
+                    says |= words
     if tag == "article":
-        return bool(named & OTHER_ARTICLE_WORDS)
-    page_header = (tag == "header" or named & HEADER_WORDS) and not in_article and not named & ARTICLE_WORDS
-    return bool(named & APART_WORDS or page_header)
+        return bool(says & OTHER_ARTICLE_WORDS)
+    if in_article:
+        return bool(says & (APART_WORDS - VAGUE_WORDS))
+    page_header = (tag == "header" or says & HEADER_WORDS) and not named & ARTICLE_WORDS
+    return bool(says & APART_WORDS or page_header)
 
 
 def read_page(page: str) -> tuple[list[tuple[str, list[int]]], list[Block]]:
@@ -102,21 +118,25 @@ def read_page(page: str) -> tuple[list[tuple[str, list[int]]], list[Block]]:
     tokens: list[tuple[str, list[int]]] = []
     blocks: list[Block] = []
     line: list[str] = []
+    linked, in_link = 0, False
     tag_now = ""
     skipped, depth = "", 0  # the outermost element apart, and how many of its name are open
     articles: list[str] = []  # open main and article elements
 
     def flush() -> None:
+        nonlocal linked
         text = " ".join(html.unescape("".join(line)).split())
         line.clear()
         if text:
             tokens.append((f"#{tag_now}", [len(blocks)]))
-            blocks.append(Block(text, bool(skipped), bool(articles)))
+            blocks.append(Block(text, bool(skipped), bool(articles), linked))
+        linked = 0
 
     for match in TOKEN.finditer(page):
         text = match[5]
         if text is not None:
             line.append(text)
+            linked += len(text.strip()) * in_link
             continue
         if match[3] is None:
             continue
@@ -124,6 +144,8 @@ def read_page(page: str) -> tuple[list[tuple[str, list[int]]], list[Block]]:
         if tag == "br":
             line.append(" ")
             continue
+        if tag == "a":
+            in_link = not closing
         inline = tag in INLINE
         if not inline:
             flush()
@@ -214,14 +236,28 @@ def text_hash(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text.encode("utf-8", "replace")) - (1 << 63)
 
 
-def page_parts(page: bytes | None) -> tuple[str, int, list[int | None]]:
-    """The keys of a page's folded tokens, one a line, a hash of its whole
-    text and one of each token's text; None for tokens without text."""
+PARTS = "shape string, texts array<struct<text long, chars int, linked int, beside long, most boolean>>"
+
+
+def page_parts(page: bytes | None) -> tuple[str, list[tuple | None]]:
+    """The keys of a page's folded tokens, one a line, and what each says.
+
+    That is a hash of its text, its characters, those in links, a hash of the
+    longest other text of the page, and whether it is most of the page's text;
+    None for tokens without text.
+    """
     tokens, blocks = read_page((page or b"").decode("utf-8", "replace"))
     folded = fold(tokens)
-    texts = ["\n".join(blocks[i].text for i in held if not blocks[i].apart) for _, held in folded]
-    whole = text_hash("\n".join(block.text for block in blocks if not block.apart))
-    return "\n".join(key for key, _ in folded), whole, [text_hash(text) if text else None for text in texts]
+    own = [[blocks[i] for i in held if not blocks[i].apart] for _, held in folded]
+    texts = ["\n".join(block.text for block in some) for some in own]
+    longest = sorted(range(len(texts)), key=lambda i: -len(texts[i]))[:2]
+    total = sum(map(len, texts))
+    says: list[tuple | None] = []
+    for i, text in enumerate(texts):
+        beside = next((texts[j] for j in longest if j != i), "")
+        linked = sum(block.linked for block in own[i])
+        says.append((text_hash(text), len(text), linked, text_hash(beside), 2 * len(text) > total) if text else None)
+    return "\n".join(key for key, _ in folded), says
 
 
 def main_text(page: str, repeated: Sequence[int] | None) -> str:
@@ -268,14 +304,20 @@ def infer_wrappers(shapes: DataFrame) -> DataFrame:
 
 def repeated_parts(pages: DataFrame) -> DataFrame:
     """For each ``host`` and ``page`` (a hash of ``html``) the places of its
-    folded tokens that hold the host's own texts; pages without any are left out.
-
-    A text is the host's own if REPEATED different pages or more have it at the
-    same part of the wrapper, and most pages with that part have such a text
-    there.  So a headline that some near copies share stays.  Copies of a page
-    count once.
+    folded tokens that are the host's own; pages without any are left out.
+
+    Every part of the wrapper is judged over all pages of its host.
+
+    * A text there is the host's own if it stands beside REPEATED different
+      articles or more, and most pages with that part have such a text there.
+      So a headline that some near copies share stays.  Articles are told
+      apart by the longest other text of the page: copies and later captures
+      of one page count once.  A text that is most of the text on most of its
+      pages is an article itself.
+    * All of the part is the host's own if it stands beside as many articles
+      and more than half of its characters are links.
     """
-    found = text_function(page_parts, "shape string, whole long, texts array<long>")(F.col("html"))
+    found = text_function(page_parts, PARTS)(F.col("html"))
     parts = written(pages.dropna().select("host", "page", found.alias("found")).select("host", "page", "found.*"), "page-parts")
     shapes = written(parts.select("host", "shape").distinct(), "page-shapes")
 
@@ -285,18 +327,26 @@ def repeated_parts(pages: DataFrame) -> DataFrame:
 
     matched = F.arrow_udf(match_all, returnType="array<int>")("shape", "wrapper")
     places = written(shapes.join(infer_wrappers(shapes), "host").select("host", "shape", matched.alias("parts")), "page-places")
-
-    def texts(rows: DataFrame, *columns: str) -> DataFrame:
-        placed = rows.join(places, ["host", "shape"])
-        each = placed.select("host", *columns, F.posexplode(F.arrays_zip("parts", "texts")).alias("place", "at"))
-        return each.select("host", *columns, "place", F.col("at.parts").alias("part"), F.col("at.texts").alias("text")).filter("text IS NOT NULL")
-
-    once = parts.groupBy("host", "whole").agg(F.min(F.struct("shape", "texts")).alias("one")).select("host", "one.*")
-    counts = written(texts(once).groupBy("host", "part", "text").count(), "page-texts")
-    often = F.col("count") >= REPEATED
-    own = counts.groupBy("host", "part").agg(F.sum("count").alias("pages"), F.sum(F.when(often, F.col("count"))).alias("sharing"))
-    repeated = written(counts.filter(often).join(own.filter("2 * sharing > pages"), ["host", "part"]).select("host", "part", "text"), "page-repeats")
-    return texts(parts, "page").join(repeated, ["host", "part", "text"]).groupBy("host", "page").agg(F.collect_set("place").alias("repeated"))
+    placed = parts.join(places, ["host", "shape"]).select("host", "page", F.posexplode(F.arrays_zip("parts", "texts")).alias("place", "at"))
+    texts = placed.select("host", "page", "place", F.col("at.parts").alias("part"), "at.texts.*").filter("text IS NOT NULL")
+
+    articles = texts.groupBy("host", "part", "text", "beside").agg(F.max("chars").alias("chars"), F.max("linked").alias("linked"), F.max("most").alias("most"))
+    counts = written(
+        articles.groupBy("host", "part", "text").agg(
+            F.count(F.lit(1)).alias("count"), F.count_if("most").alias("most"), F.sum("chars").alias("chars"), F.sum("linked").alias("linked")
+        ),
+        "page-texts",
+    )
+    often = (F.col("count") >= REPEATED) & (2 * F.col("most") <= F.col("count"))
+    judged = counts.groupBy("host", "part").agg(
+        F.sum("count").alias("pages"),
+        F.coalesce(F.sum(F.when(often, F.col("count"))), F.lit(0)).alias("sharing"),
+        (2 * F.sum("linked") > F.sum("chars")).alias("links"),
+    )
+    links = (F.col("pages") >= REPEATED) & F.col("links")
+    own = judged.filter(links | (2 * F.col("sharing") > F.col("pages"))).select("host", "part", links.alias("links"))
+    repeated = written(counts.join(own, ["host", "part"]).filter(F.col("links") | often).select("host", "part", "text"), "page-repeats")
+    return texts.join(repeated, ["host", "part", "text"]).groupBy("host", "page").agg(F.collect_set("place").alias("repeated"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
