@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,6 +50,22 @@ def test_packed_rows_give_back_every_token(spark, monkeypatch):
     assert packing.pack_tokens(docs.limit(0), VOCABULARY).count() == 0
 
 
+def test_binary_files_give_back_the_packed_rows(spark, tmp_path):
+    rows = [([5, 6, 7, 9, 9], [0, 1, 3], [0, 0, 1, 0, 1]), ([1, 2, 3, 4, 8], [0, 5], [0, 1, 2, 3, 4])] * 4
+    packed = spark.createDataFrame(rows, "token_ids array<int>, segment_ends array<int>, position_ids array<int>").repartition(3)
+    manifest = packing.write_packed(packed, f"{tmp_path}/packed").collect()
+    assert sum(r.rows for r in manifest) == 8 and sum(r.segments for r in manifest) == 4 * 3 + 4
+    found = []
+    for part in manifest:
+        name = f"{tmp_path}/packed/part-{part.part:05d}"
+        ids, positions = (np.fromfile(f"{name}.{kind}", "<i4").reshape(part.rows, 5) for kind in ("ids", "positions"))
+        ends = np.fromfile(f"{name}.ends", "<i8")
+        assert len(ends) == part.segments + 1 and ends[-1] == ids.size
+        assert np.concatenate([np.arange(n) for n in np.diff(ends)]).tolist() == positions.ravel().tolist()
+        found += ids.tolist()
+    assert sorted(found) == sorted(row[0] for row in rows)
+
+
 def day(n):
     return dt.datetime(2024, 1, 1) + dt.timedelta(days=n)
 

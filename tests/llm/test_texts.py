@@ -80,7 +80,7 @@ def test_leaks_are_found_despite_substitutions(spark):
     leaks = {(r.doc_id, r.item_id): r for r in decontaminate.find_leaks(table, benchmark).collect()}
     assert set(leaks) == {(1, 0), (2, 1), (3, 2), (4, 3), (4, 1), (6, 4)}
     assert (leaks[4, 3].first_token, leaks[4, 3].last_token) == (0, 59)
-    clean = decontaminate.without_leaks(table, benchmark)
+    clean = decontaminate.without_leaks(table, benchmark, least_tokens=1)
     assert clean.columns == table.columns and sorted(r.doc_id for r in clean.collect()) == [5, 7, 8]
     assert decontaminate.find_leaks(table, benchmark.limit(0)).count() == 0
 
@@ -102,6 +102,32 @@ def test_leaks_of_short_items_and_scripts_without_spaces(spark):
     assert places[0, 0] == (2, 6) and places[3, 3] == (3, 7) and places[5, 5] == (0, 0)
 
 
+def test_items_and_rows_that_remove_documents(spark):
+    rng = random.Random(14)
+    item = prose(rng, 30)
+    rows = [(1, f"{prose(rng, 20)} {item}"), (1, prose(rng, 50)), (None, item), (None, "clean"), (2, "We flew to Paris in May"), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("row", F.lit("clash"))
+    benchmark = spark.createDataFrame([(1, item), (2, "Paris"), (3, None)], "item_id long, text string")
+    kept = decontaminate.without_leaks(docs, benchmark)
+    assert kept.columns == docs.columns
+    assert sorted(map(str, kept.select("doc_id", "text").collect())) == sorted(str(r) for r in docs.select("doc_id", "text").collect() if item not in (r.text or ""))
+
+
+def test_spans_of_a_text_with_very_many_secrets(spark):
+    # made up for the test: digits that look like keys
+    text = " ".join(f"{i:030x}" for i in range(3000))
+    (row,) = secret_scan.find_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert [(s.start, s.end) for s in row.secrets] == [(31 * i, 31 * i + 30) for i in range(3000)]
+
+
+def test_ngram_counts_do_not_depend_on_the_pieces_of_a_text(monkeypatch):
+    text = " a, Straße im ΣΟΦΟΣ 12 x" * 3 + "--"
+    whole = [part.tolist() for part in language.count_ngrams(text.encode())]
+    for size in (1, 2, 3, 7, len(text), len(text) + 1):
+        monkeypatch.setattr(language, "CHUNK", size)
+        assert [part.tolist() for part in language.count_ngrams(text.encode())] == whole
+
+
 def test_ngram_counts_equal_a_plain_count(monkeypatch):
     text = "Der Bär, der bär! été 42 x"
     plain = {}

@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyload.llm.texts import read_table, text_function, written
+from tidyload.llm.texts import Apart, read_table, text_function, written
 
 #: Token positions that a seed compares (1) or ignores (0).  Each inner
 #: position is ignored by some mask, so one substitution never hides a
@@ -134,10 +134,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, agreeing: float = 0.8) ->
     )
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark passage, unchanged."""
-    leaking = written(find_leaks(docs, benchmark).select("doc_id").distinct(), "leaking-documents")
-    return docs.join(leaking, "doc_id", "left_anti").select(*docs.columns)
+def without_leaks(docs: DataFrame, benchmark: DataFrame, least_tokens: int = SPAN) -> DataFrame:
+    """The rows of ``docs`` that hold no benchmark passage, unchanged.
+
+    Items under ``least_tokens`` tokens remove nothing: a name or a short
+    phrase stands in many documents that never saw the benchmark.  Each row is
+    judged by itself, whatever its id.
+    """
+    apart = Apart(docs)
+    tokens = text_function(lambda t: (len(token_hashes(t)),), "n int")(F.col("text")).getField("n")
+    items = benchmark.select("item_id", "text", tokens.alias("tokens")).filter(F.col("tokens") >= least_tokens)
+    # written out, so that the numbers of the rows stay the same
+    rows = written(apart.rows.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+    leaks = find_leaks(rows.select(F.col("row").alias("doc_id"), apart["text"].alias("text")), items)
+    leaking = written(leaks.select(F.col("doc_id").alias("row")).distinct(), "leaking-documents")
+    return apart.restore(rows.join(leaking, "row", "left_anti"))
 
 
 def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

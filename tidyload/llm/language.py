@@ -46,14 +46,16 @@ def ngrams(text: bytes) -> Iterator[np.ndarray]:
     """One to three successive letters of a text's lower-cased words, word
     edges included, each packed into 63 bits."""
     lowered = text.decode("utf-8", "replace").lower()
-    for start in range(0, len(lowered), CHUNK):
-        # two characters more, for the n-grams across the cut
-        points = letters()[np.frombuffer(lowered[start : start + CHUNK + 2].encode("utf-32-le", "replace"), np.uint32)]
-        points = np.concatenate([[0], points, [0]])
-        points = points[np.r_[True, (points[1:] != 0) | (points[:-1] != 0)]]
-        one, two = points[:-1], (points[:-1] << 21) | points[1:]
-        three = (two[:-1] << 21) | points[2:]
+    before = np.zeros(2, np.int64)  # the last two points, for the n-grams across a cut
+    for start in range(0, len(lowered) + 1, CHUNK):
+        points = letters()[np.frombuffer(lowered[start : start + CHUNK].encode("utf-32-le", "replace"), np.uint32)]
+        ending = [0] if start + CHUNK > len(lowered) else []
+        points = np.concatenate([before, points, ending]).astype(np.int64)
+        points = points[np.r_[True, True, (points[2:] != 0) | (points[1:-1] != 0)]]
+        one, two = points[2:], (points[1:-1] << 21) | points[2:]
+        three = (points[:-2] << 42) | two
         yield np.concatenate([one[one != 0], two, three[points[1:-1] != 0]])
+        before = points[-2:]
 
 
 def count_ngrams(text: bytes) -> tuple[np.ndarray, np.ndarray]:

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyload.llm.texts import read_table, utf8
+from tidyload.llm.texts import read_table, utf8, written
 
 #: How byte-level vocabularies split a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -160,6 +160,58 @@ def pack_tokens(docs: DataFrame, vocabulary: str, row_length: int = 2048, end: i
     return docs.select(F.col("doc_id").cast("long"), "text").filter("text IS NOT NULL").mapInArrow(run, PACKED)
 
 
+def write_packed(packed: DataFrame, folder: str) -> DataFrame:
+    """Write packed rows as binary files that training code can map into memory.
+
+    Every task writes three files of little-endian numbers to ``folder``, a
+    path or address that all workers reach:
+
+    * ``part-N.ids``: the matrix of token ids, 32 bits each, row by row;
+    * ``part-N.ends``: the cumulative lengths of all segments over the whole
+      matrix from 0, 64 bits each; the filling of a row is a segment too;
+    * ``part-N.positions``: the matrix of position ids, 32 bits each, which
+      start again at 0 in every segment.
+
+    Returns a row for each part: ``part``, ``rows``, ``row_length`` and
+    ``segments``.  A repeated task writes the same files again; a file has its
+    name only once it is complete.  Tasks without rows write nothing.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyarrow import fs
+        from pyspark import TaskContext
+
+        task = TaskContext.get()
+        store, base = fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (fs.LocalFileSystem(), folder)
+        store.create_dir(base, recursive=True)
+        name = f"{base}/part-{task.partitionId():05d}"
+        kinds = ("ids", "ends", "positions")
+        hidden = [f"{base}/.{kind}-{task.taskAttemptId()}" for kind in kinds]
+        files = [store.open_output_stream(path) for path in hidden]
+        rows = segments = length = done = 0
+        files[1].write(np.zeros(1, "<i8").tobytes())
+        for batch in batches:
+            for ids, ends, positions in zip(batch["token_ids"], batch["segment_ends"], batch["position_ids"]):
+                ids, ends, positions = (x.values.to_numpy() for x in (ids, ends, positions))
+                length = len(ids)
+                ends = np.unique(np.append(ends[1:], length)).astype("<i8")
+                for file, values in zip(files, (ids.astype("<i4"), ends + done, positions.astype("<i4"))):
+                    file.write(values.tobytes())
+                rows, segments, done = rows + 1, segments + len(ends), done + length
+        for file, path, kind in zip(files, hidden, kinds):
+            file.close()
+            if rows:
+                store.move(path, f"{name}.{kind}")
+            else:
+                store.delete_file(path)
+        if rows:
+            values = {"part": task.partitionId(), "rows": rows, "row_length": length, "segments": segments}
+            yield pa.RecordBatch.from_pydict({k: pa.array([v], pa.int64()) for k, v in values.items()})
+
+    made = packed.select("token_ids", "segment_ends", "position_ids").mapInArrow(run, "part long, rows long, row_length long, segments long")
+    return written(made, "packed-files")
+
+
 def pack_documents(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
     """All documents as packed rows of token ids.
 

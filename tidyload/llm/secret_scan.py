@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyload.llm.texts import Apart, read_table, written
+from tidyload.llm.texts import Apart, let, read_table, written
 
 
 class Rule(NamedTuple):
@@ -116,6 +116,9 @@ def candidates(postings: DataFrame, queries: dict[str, list[set[str]]]) -> DataF
 
 SPAN = "array<struct<start: int, place: int, end: int, kind: string>>"
 
+#: Matches that are placed one after another; longer lists are placed in such runs, so that time grows with their length.
+RUN = 128
+
 
 def spans(text: Column, rule: Rule, place: int) -> Column:
     """All matches of a rule, left to right and without overlap, in code points.
@@ -128,7 +131,6 @@ def spans(text: Column, rule: Rule, place: int) -> Column:
     lengths = F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), F.length)
     checked = F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)), F.length)
     steps = F.arrays_zip(between.alias("gap"), lengths.alias("width"), checked.alias("checked"))
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("found"))
 
     def step(done: Column, part: Column) -> Column:
         start = done["at"] + part["gap"]
@@ -137,7 +139,22 @@ def spans(text: Column, rule: Rule, place: int) -> Column:
         found = F.when(part["checked"] >= rule.least, F.concat(done["found"], F.array(span))).otherwise(done["found"])
         return F.struct(end.alias("at"), found.alias("found"))
 
-    return F.aggregate(steps, nothing, step, lambda done: done["found"])
+    def placed(run: Column, start: Column) -> Column:
+        nothing = F.struct(start.alias("at"), F.array().cast(SPAN).alias("found"))
+        return F.aggregate(run, nothing, step, lambda done: done["found"])
+
+    def width(run: Column) -> Column:
+        return F.aggregate(run, F.lit(0), lambda total, part: total + part["gap"] + F.coalesce(part["width"], F.lit(0)))
+
+    def joined(runs: Column) -> Column:
+        starts = F.aggregate(runs, F.array(F.lit(0)), lambda done, run: F.concat(done, F.array(F.element_at(done, -1) + width(run))))
+        return let(starts, lambda at: F.flatten(F.transform(runs, lambda run, i: placed(run, F.get(at, i)))))
+
+    def cut(every: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(every), F.lit(RUN))
+        return F.transform(firsts, lambda first: F.slice(every, first, RUN))
+
+    return let(let(steps, cut), joined)
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RULES) -> DataFrame:

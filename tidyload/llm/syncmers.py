@@ -8,12 +8,10 @@ that holds it.  Any WORDS - 2 successive runs hold one at least.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidyload.llm.texts import Apart
+from tidyload.llm.texts import Apart, let
 
 #: Words of a run.
 WORDS = 5
@@ -25,11 +23,6 @@ UNSPACED = r"[฀-႟ក-៿぀-鿿豈-﫿\x{20000}-\x{3FFFF}]"
 BETWEEN = rf"[\x20\x09-\x0D]+|(?<={UNSPACED})|(?={UNSPACED})"
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is worked out once, however often ``body`` names it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def anchors(text: Column) -> Column:
     """The closed syncmers of a text in order: ``at``, the place of the first
     word from 0, and ``hash``, of all their words.
