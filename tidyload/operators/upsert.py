@@ -26,6 +26,11 @@ def _ts(value: dt.datetime | Column | None) -> Column:
     return moment(value)
 
 
+def _later(held: Column, other: Column) -> Column:
+    """Is the version held later than the other?  None is earlier than any."""
+    return held.isNotNull() & (other.isNull() | (held > other))
+
+
 def order_winners(
     passing_rows: DataFrame, order_by: Sequence[str] = VERSION_ORDER, extra: Sequence[str] = ()
 ) -> DataFrame:
@@ -48,7 +53,8 @@ def merge_latest(
     """New destination: ``batch`` rows replace target rows unless the target's
     ``version`` is later; new keys are added; other target rows stay.
 
-    ``batch`` holds one row per key.  Rows taken from the batch get
+    A row without a ``version`` is older than any with one; of two without,
+    the batch's row stays.  ``batch`` holds one row per key.  Rows taken from the batch get
     ``loaded_at = run_at``.  Nothing is ever deleted.
     """
     t = target.select(*columns).alias("t")
@@ -56,7 +62,7 @@ def merge_latest(
     joined = t.join(b, F.col(f"t.{key}").eqNullSafe(F.col(f"b.{key}")), "full_outer")
     has_b = F.col(f"b.{key}").isNotNull()
     has_t = F.col(f"t.{key}").isNotNull()
-    take_b = has_b & (~has_t | ~(F.col(f"t.{version}") > F.col(f"b.{version}")))
+    take_b = has_b & (~has_t | ~_later(F.col(f"t.{version}"), F.col(f"b.{version}")))
     out = [F.when(take_b, F.col(f"b.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in columns]
     if with_outcome:
         out.append(
@@ -73,12 +79,12 @@ def winner_outcomes(winners: DataFrame, target: DataFrame) -> DataFrame:
     """``inserted``, ``updated`` or ``superseded`` for each winner against the
     target's version of the same key.  A winner without a change time is older
     than any version."""
-    t = target.select(F.col("order_id"), F.col("updated_at").alias("_t_updated_at"))
+    t = target.select(F.col("order_id"), F.col("updated_at").alias("_t_updated_at"), F.lit(True).alias("_held"))
     j = winners.join(t, "order_id", "left")
     return j.withColumn(
         "outcome",
-        F.when(F.col("_t_updated_at").isNull(), F.lit("inserted"))
-        .when(F.col("updated_at").isNull() | (F.col("_t_updated_at") > F.col("updated_at")), F.lit("superseded"))
+        F.when(F.col("_held").isNull(), F.lit("inserted"))
+        .when(_later(F.col("_t_updated_at"), F.col("updated_at")), F.lit("superseded"))
         .otherwise(F.lit("updated")),
     )
 

@@ -23,7 +23,8 @@ from tidyload.sources.tables import ORDER_RECORDS
 # What a loaded row remembers of its way in.
 WRITTEN = {"batch_no": "int", "written_by": "string"}
 
-_JSON = {"ignoreNullFields": "false", "timestampNTZFormat": dl.TIME_FORMAT}
+# Times in payloads are written as in every other order payload.
+_JSON = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 def _merged(state: DataFrame, records: DataFrame, written_by: str, run_at: dt.datetime) -> DataFrame:

@@ -45,7 +45,7 @@ def decode_files(files: DataFrame, sources: DataFrame) -> DataFrame:
     content = F.col("content")
     utf8_mark = F.substring(content, 1, 3) == F.lit(bytearray(b"\xef\xbb\xbf"))
     utf16_mark = F.substring(content, 1, 2) == F.lit(bytearray(b"\xff\xfe"))
-    after_mark = F.substring(content, 4, 1 << 30).cast("string")
+    after_mark = content.substr(F.lit(4), F.length(content)).cast("string")
     whole = content.cast("string")
     first_is_utf8 = F.lower(F.try_element_at(encodings, F.lit(1))).isin("utf-8", "utf8")
     plain_utf8 = ~utf8_mark & ~utf16_mark & F.coalesce(first_is_utf8, F.lit(False)) & F.is_valid_utf8(whole)
