@@ -24,6 +24,7 @@ from tidyload.functions.failures import (
 from tidyload.functions.jsonrec import json_object
 from tidyload.functions.text import moment, timestamp_micros_text
 from tidyload.operators.orders import ORDER_RAW_FIELDS
+from tidyload.sources.feeds import FEED_FIELDS, csv_fields
 from tidyload.sources.tables import DEAD_LETTERS
 
 # Times in JSON stores keep their microseconds.
@@ -188,13 +189,31 @@ def replay_status(latest: DataFrame, sources: DataFrame, as_of: dt.datetime | Co
     )
 
 
-def with_payload_fields(df: DataFrame, fields: Sequence[str] = ORDER_RAW_FIELDS) -> DataFrame:
+def line_payload(path: str = "path", line_no: str = "line_no", fmt: str = "format", line: str = "line") -> Column:
+    """The payload of a letter for a line of a file: where it stood, the
+    format that says how to parse it, and the line as delivered."""
+    return F.to_json(F.struct(F.col(path).alias("path"), F.col(line_no).alias("line_no"), F.col(fmt).alias("format"), F.col(line).alias("line")), {"ignoreNullFields": "false"})
+
+
+def with_payload_fields(df: DataFrame, fields: Sequence[str] = ORDER_RAW_FIELDS, more_fields: bool = False) -> DataFrame:
     """Add is_object, ``_members`` (all members as text) and ``p_<field>`` for
-    each field: the member's text, NULL when null or missing."""
+    each field: the member's text, NULL when null or missing.
+
+    A payload is either the record itself or, from :func:`line_payload`, a
+    line of a csv or jsonl file, which is parsed by its format; ``is_object``
+    then says whether the line is a record.  ``more_fields`` accepts csv lines
+    with fields beyond the declared ones.
+    """
     obj = df.withColumn("_obj", json_object(F.col("payload")))
-    return obj.select(
+    outer = F.col("_obj.members")
+    is_line = F.coalesce(F.map_contains_key(outer, "format") & F.map_contains_key(outer, "line"), F.lit(False))
+    obj = obj.withColumn("_json", json_object(F.when(is_line & (outer["format"] == "jsonl"), outer["line"])))
+    corrupt, cells = csv_fields(F.when(is_line & (outer["format"] == "csv"), outer["line"]), more=more_fields)
+    record = F.when(~corrupt, F.map_from_arrays(F.array(*map(F.lit, FEED_FIELDS)), F.array(*cells)))
+    found = obj.withColumn("_found", F.when(is_line, F.coalesce(F.col("_json.members"), record)).otherwise(outer))
+    return found.select(
         *df.columns,
-        F.col("_obj.is_object").alias("is_object"),
-        F.col("_obj.members").alias("_members"),
-        *[F.col("_obj.members")[f].alias(f"p_{f}") for f in fields],
+        F.when(is_line, F.col("_found").isNotNull()).otherwise(F.col("_obj.is_object")).alias("is_object"),
+        F.col("_found").alias("_members"),
+        *[F.col("_found")[f].alias(f"p_{f}") for f in fields],
     )

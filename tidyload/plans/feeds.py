@@ -217,7 +217,7 @@ def load_feed_lines(lines: DataFrame, file_failures: DataFrame, target: DataFram
         "source_name", F.when(F.col("shape_error").isNotNull(), F.lit("extract")).otherwise(F.col("stage")).alias("stage"),
         F.col("outcome").alias("error_type"),
         F.coalesce(F.col("error_message"), F.concat(F.lit("unparsable line: "), F.col("shape_error"))).alias("error_message"),
-        F.to_json(F.struct("path", "line_no", "line"), {"ignoreNullFields": "false"}).alias("_payload"),
+        dl.line_payload().alias("_payload"),
     )
     whole = file_failures.select(
         "source_name", F.lit("extract").alias("stage"), F.col("outcome").alias("error_type"),

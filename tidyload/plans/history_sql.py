@@ -60,3 +60,30 @@ SELECT order_date, CAST(sum(orders) AS BIGINT) AS orders, CAST(sum(written) AS B
   sum(written) > 0 OR sum(moved_away) > 0 AS changed
 FROM counts GROUP BY order_date
 """
+
+DAILY_RUNS_WITH_LATE_RECORDS = CHECKED_ORDERS + """
+, once AS (
+  SELECT *, CAST(extracted_at AS DATE) AS day FROM checked
+  QUALIFY row_number() OVER (PARTITION BY extracted_at, file_path, line_no) = 1
+), days AS (
+  SELECT source_name, day, max(updated_at) AS newest FROM once GROUP BY ALL
+), seen AS (
+  SELECT source_name, day, max(newest) OVER (PARTITION BY source_name ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+  FROM days
+), best AS (
+  SELECT * FROM once WHERE outcome_error IS NULL
+  QUALIFY row_number() OVER (PARTITION BY v_order_id, day ORDER BY updated_at DESC, extracted_at DESC, file_path DESC, line_no DESC) = 1
+), written AS (
+  SELECT b.source_name, b.day FROM best b LEFT JOIN target_orders t ON t.order_id = b.v_order_id
+  WHERE (t.order_id IS NULL OR NOT t.updated_at > b.updated_at) AND NOT EXISTS (
+    SELECT 1 FROM best e WHERE e.v_order_id = b.v_order_id AND e.day < b.day
+      AND (e.updated_at, e.extracted_at, e.file_path, e.line_no) > (b.updated_at, b.extracted_at, b.file_path, b.line_no))
+), counts AS (
+  SELECT source_name, day, count(*) AS written FROM written GROUP BY ALL
+)
+SELECT o.day AS run_day, o.source_name, count(*) AS records, count(*) FILTER (o.updated_at <= s.before) AS late,
+  count(*) FILTER (o.outcome_error IS NOT NULL) AS rejected, coalesce(any_value(c.written), 0) AS written
+FROM once o JOIN seen s ON s.source_name = o.source_name AND s.day = o.day
+LEFT JOIN counts c ON c.source_name = o.source_name AND c.day = o.day
+GROUP BY ALL
+"""

@@ -24,8 +24,8 @@ FEED_FIELDS = ("order_id", "customer_id", "status", "total", "currency", "order_
 _FIELD = r'("(?:[^"]++|"")*+"|[^,"]*+)'
 
 
-def _fields_regex(n: int) -> str:
-    return "^" + ",".join([_FIELD] * n) + "$"
+def _fields_regex(n: int, more: bool = False) -> str:
+    return "^" + ",".join([_FIELD] * n) + (f"(?:,{_FIELD})*+$" if more else "$")
 
 
 def decode_files(files: DataFrame, sources: DataFrame) -> DataFrame:
@@ -93,11 +93,12 @@ def _unquote(field: Column) -> Column:
     return F.when(value != F.lit(""), value)
 
 
-def csv_fields(line: Column, names: Sequence[str] = FEED_FIELDS) -> tuple[Column, list[Column]]:
+def csv_fields(line: Column, names: Sequence[str] = FEED_FIELDS, more: bool = False) -> tuple[Column, list[Column]]:
     """(corrupt, fields) of one CSV line: corrupt is true when the line does
     not split into exactly ``len(names)`` RFC 4180 fields, and then every
-    field is NULL.  Empty fields, quoted or not, are NULL."""
-    pattern = _fields_regex(len(names))
+    field is NULL.  With ``more``, further fields are ignored.  Empty fields,
+    quoted or not, are NULL."""
+    pattern = _fields_regex(len(names), more)
     ok = line.rlike(pattern)
     fields = [F.when(ok, _unquote(F.regexp_extract(line, pattern, i + 1))).alias(n) for i, n in enumerate(names)]
     return (~ok).alias("corrupt"), fields
