@@ -110,3 +110,46 @@ def json_object(text: Column, array_member: str | None = None) -> Column:
     if array_member not in _UDFS:
         _UDFS[array_member] = _make_udf(array_member)
     return _UDFS[array_member](text)
+
+
+TYPE_NAMES = ("array", "boolean", "number", "object", "string")
+
+
+def _type_name(v) -> str:
+    if isinstance(v, bool):
+        return "boolean"
+    if isinstance(v, _Number):
+        return "number"
+    return {str: "string", dict: "object", list: "array"}[type(v)]
+
+
+def object_paths(text: str | None) -> list[tuple[str, list[str], bool]] | None:
+    """Every path below one JSON object with the types found there and whether
+    it is null at least once; None if the text is no object."""
+    try:
+        value = _decoder().decode(text or "")
+    except (ValueError, RecursionError):
+        return None
+    if not isinstance(value, dict):
+        return None
+    found: dict[str, set] = {}
+    waiting = [("", value)]
+    while waiting:
+        path, v = waiting.pop()
+        if isinstance(v, dict):
+            below = [(f"{path}.{name}" if path else name, x) for name, x in v.items()]
+        else:
+            below = [(f"{path}[]", x) for x in v]
+        for name, x in below:
+            found.setdefault(name, set()).add(None if x is None else _type_name(x))
+            if isinstance(x, (dict, list)):
+                waiting.append((name, x))
+    return [(_clean(path), sorted(t for t in types if t), None in types) for path, types in found.items()]
+
+
+PATHS_TYPE = "array<struct<json_path: string, types: array<string>, is_null: boolean>>"
+
+
+def json_paths(text: Column) -> Column:
+    """Column form of :func:`object_paths`."""
+    return F.udf(object_paths, PATHS_TYPE, useArrow=True)(text)
