@@ -87,3 +87,8 @@ FROM once o JOIN seen s ON s.source_name = o.source_name AND s.day = o.day
 LEFT JOIN counts c ON c.source_name = o.source_name AND c.day = o.day
 GROUP BY ALL
 """
+
+ORDER_TOTALS = CHECKED_ORDERS + """
+SELECT v_order_date AS order_date, n_status AS status, n_currency AS currency, count(*) AS orders, CAST(sum(v_total) AS DECIMAL(22,2)) AS amount
+FROM winners GROUP BY ALL
+"""
