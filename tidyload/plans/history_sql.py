@@ -92,3 +92,28 @@ ORDER_TOTALS = CHECKED_ORDERS + """
 SELECT v_order_date AS order_date, n_status AS status, n_currency AS currency, count(*) AS orders, CAST(sum(v_total) AS DECIMAL(22,2)) AS amount
 FROM winners GROUP BY ALL
 """
+
+RELEASE_RECONCILED_ORDERS = CHECKED_ORDERS + r"""
+, l AS (
+  SELECT TRY_CAST(trim(order_id) AS BIGINT) AS oid, TRY_CAST(trim(item_no) AS BIGINT) AS item,
+    TRY_CAST(trim(amount) AS DECIMAL(12,2)) AS amount, extracted_at, file_path, row_no
+  FROM order_line_records WHERE regexp_full_match(trim(order_id), '[0-9]+') AND regexp_full_match(trim(item_no), '[0-9]+')
+    AND regexp_full_match(trim(amount), '-?[0-9]+(\.[0-9]{1,2})?')
+), moments AS (
+  SELECT v_order_id AS oid, extracted_at AS moment FROM ok WHERE v_order_id IN (SELECT oid FROM l)
+  UNION SELECT oid, extracted_at FROM l WHERE oid IN (SELECT v_order_id FROM ok)
+), known_total AS (
+  SELECT m.oid, m.moment, arg_max(o.v_total, (o.updated_at, o.extracted_at, o.file_path, o.line_no)) AS total
+  FROM moments m JOIN ok o ON o.v_order_id = m.oid AND o.extracted_at <= m.moment GROUP BY m.oid, m.moment
+), known_lines AS (
+  SELECT m.oid, m.moment, l.item, arg_max(l.amount, (l.extracted_at, l.file_path, l.row_no)) AS amount
+  FROM moments m JOIN l ON l.oid = m.oid AND l.extracted_at <= m.moment GROUP BY m.oid, m.moment, l.item
+), sums AS (
+  SELECT oid, moment, sum(amount) AS amount FROM known_lines GROUP BY oid, moment
+), released AS (
+  SELECT t.oid, min(t.moment) AS released_at, arg_min(t.total, t.moment) AS released_total
+  FROM known_total t JOIN sums s ON s.oid = t.oid AND s.moment = t.moment AND s.amount = t.total GROUP BY t.oid
+)
+SELECT o.v_order_id AS order_id, min(o.extracted_at) AS first_seen, any_value(r.released_at) AS released_at, any_value(r.released_total) AS released_total
+FROM ok o LEFT JOIN released r ON r.oid = o.v_order_id GROUP BY o.v_order_id
+"""
