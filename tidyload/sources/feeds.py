@@ -133,6 +133,35 @@ def record_lines(lines: DataFrame, skip_header: Column) -> DataFrame:
     return lines.where((F.col("line") != F.lit("")) & (F.col("line") != F.lit("null")) & ~skip_header)
 
 
+def partner_records(decoded: DataFrame) -> DataFrame:
+    """Decoded csv and jsonl files as records: path, line_no, source_name, the
+    eight text fields and ``malformed``, the text of a line that holds no record.
+
+    A file that could not be decoded gives one row with nothing but its path
+    and source.  Tables and streams are read alike: every file is taken once,
+    by one chain of steps.
+    """
+    text = F.col("text")
+    # a file without text passes as one line of its own
+    whole = decoded.where(F.col("format").isin("csv", "jsonl")).withColumns(
+        {"text": F.coalesce(text, F.lit("null")), "_unread": text.isNull()}
+    )
+    is_csv = F.col("format") == F.lit("csv")
+    lines = split_lines(whole, keep=("path", "source_name", "format", "_unread"))
+    header = is_csv & (F.col("line_no") == F.lit(1))
+    lines = lines.where(F.col("_unread") | (~F.col("line").isin("", "null") & ~header))
+    line = F.when(~F.col("_unread"), F.col("line"))
+    corrupt, fields = csv_fields(line)
+    parsed = lines.withColumn("_obj", json_object(F.when(~is_csv, line), None))
+    members = F.col("_obj.members")
+    is_record = F.when(is_csv, ~corrupt).otherwise(F.col("_obj.is_object"))
+    return parsed.select(
+        "path", F.when(~F.col("_unread"), F.col("line_no")).alias("line_no"), "source_name",
+        *[F.when(is_csv, field).otherwise(members[name]).alias(name) for name, field in zip(FEED_FIELDS, fields, strict=True)],
+        F.when(~is_record, line).alias("malformed"),
+    )
+
+
 def feed_records(decoded: DataFrame) -> DataFrame:
     """Record lines of decoded csv and jsonl files with their text fields.
 
