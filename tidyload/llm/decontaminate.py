@@ -43,6 +43,9 @@ FACTORS = np.array(
 WHOLE = [np.array([(0x9E3779B97F4A7C15 * (2 * i + 1 + 32 * (len(MASKS) + n))) % 2**64 for i in range(n)], np.uint64) for n in range(SPAN)]
 SIDE = OVERLAP - SPAN
 
+#: Columns that tell passages of the benchmark apart.
+PASSAGE = ("seed", "item_around", "width")
+
 SEEDS = "hits array<struct<seed long, at int, around array<long>>>, n_tokens int"
 
 
@@ -90,23 +93,20 @@ def seed_rows(
     return rows.select("id", "found.n_tokens", F.explode("found.hits").alias("hit")).select("id", "n_tokens", "hit.*")
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, agreeing: float = 0.8) -> DataFrame:
-    """Documents that hold a passage of a benchmark item.
-
-    One row per ``doc_id`` and ``item_id`` with ``first_token`` and
-    ``last_token`` of the overlap in the document and ``n_hits``.  A seed hit
-    counts if it lies in OVERLAP successive tokens of the item (the whole
-    item if it is shorter) of which at least ``agreeing`` equal the
-    document's at the same places.  Items under SPAN tokens match where the
-    document holds all of their tokens in a row.  Null texts and texts without
-    tokens never match.
-    """
-    items = written(
-        seed_rows(benchmark.select("item_id", "text").distinct(), "item_id", F.col("text"), None, 1).withColumnsRenamed(
+def item_seeds(benchmark: DataFrame) -> DataFrame:
+    """Every seed of the benchmark items with the item's tokens around it."""
+    items = benchmark.select("item_id", "text").distinct()
+    return written(
+        seed_rows(items, "item_id", F.col("text"), None, 1).withColumnsRenamed(
             {"id": "item_id", "n_tokens": "item_tokens", "around": "item_around", "at": "item_at"}
         ),
         "benchmark-seeds",
     )
+
+
+def find_overlaps(docs: DataFrame, items: DataFrame, agreeing: float) -> DataFrame:
+    """Seed hits of ``docs`` that lie in an overlap with an item, one row for
+    each place ``at`` and PASSAGE, however many items share that passage."""
     slot = F.shiftrightunsigned("seed", 64 - FILTER_BITS)
     bits = (
         items.select(F.shiftright(slot, 6).alias("word"), F.expr(f"shiftleft(1L, CAST(shiftrightunsigned(seed, {64 - FILTER_BITS}) & 63 AS INT))").alias("bit"))
@@ -118,23 +118,42 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, agreeing: float = 0.8) ->
     for word, value in bits:
         known[word] = value
     short = sorted(n for (n,) in items.filter(F.col("item_tokens") < SPAN).select("item_tokens").distinct().collect())
-    hits = seed_rows(docs, "doc_id", F.col("text"), known.view(np.uint64), 0, short).join(items, "seed")
+    hits = seed_rows(docs, "doc_id", F.col("text"), known.view(np.uint64), 0, short).join(passages(items).distinct(), "seed")
     equal = F.zip_with("around", "item_around", lambda a, b: (a == b).cast("int"))
-    width = F.least(F.col("item_tokens"), F.lit(OVERLAP))
     starts = F.sequence(F.lit(1), F.lit(SPAN + 2 * SIDE + 1) - F.col("width"))
     overlapping = F.exists(
         starts,
         lambda at: F.aggregate(F.slice("equal", at, F.col("width")), F.lit(0), lambda n, e: n + e) >= F.col("width") * agreeing,
     )
-    verified = hits.withColumns({"equal": equal, "width": width}).filter(overlapping)
-    return verified.groupBy(F.col("id").alias("doc_id"), "item_id").agg(
+    return hits.withColumn("equal", equal).filter(overlapping).select(F.col("id").alias("doc_id"), "at", *PASSAGE)
+
+
+def passages(items: DataFrame, *more: str) -> DataFrame:
+    """What decides about a hit: the seed, the tokens around it and how many of them must be compared."""
+    return items.select("seed", "item_around", F.least("item_tokens", F.lit(OVERLAP)).alias("width"), *more)
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, agreeing: float = 0.8) -> DataFrame:
+    """Documents that hold a passage of a benchmark item.
+
+    One row per ``doc_id`` and ``item_id`` with ``first_token`` and
+    ``last_token`` of the overlap in the document and ``n_hits``.  A seed hit
+    counts if it lies in OVERLAP successive tokens of the item (the whole
+    item if it is shorter) of which at least ``agreeing`` equal the
+    document's at the same places.  Items under SPAN tokens match where the
+    document holds all of their tokens in a row.  Null texts and texts without
+    tokens never match.
+    """
+    items = item_seeds(benchmark)
+    verified = find_overlaps(docs, items, agreeing).join(passages(items, "item_id"), list(PASSAGE))
+    return verified.groupBy("doc_id", "item_id").agg(
         F.min("at").alias("first_token"),
-        F.max(F.col("at") + F.least("item_tokens", F.lit(SPAN)) - 1).alias("last_token"),
+        F.max(F.col("at") + F.least("width", F.lit(SPAN)) - 1).alias("last_token"),
         F.count(F.lit(1)).alias("n_hits"),
     )
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame, least_tokens: int = SPAN) -> DataFrame:
+def without_leaks(docs: DataFrame, benchmark: DataFrame, least_tokens: int = SPAN, agreeing: float = 0.8) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark passage, unchanged.
 
     Items under ``least_tokens`` tokens remove nothing: a name or a short
@@ -146,7 +165,7 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, least_tokens: int = SPA
     items = benchmark.select("item_id", "text", tokens.alias("tokens")).filter(F.col("tokens") >= least_tokens)
     # written out, so that the numbers of the rows stay the same
     rows = written(apart.rows.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
-    leaks = find_leaks(rows.select(F.col("row").alias("doc_id"), apart["text"].alias("text")), items)
+    leaks = find_overlaps(rows.select(F.col("row").alias("doc_id"), apart["text"].alias("text")), item_seeds(items), agreeing)
     leaking = written(leaks.select(F.col("doc_id").alias("row")).distinct(), "leaking-documents")
     return apart.restore(rows.join(leaking, "row", "left_anti"))
 
