@@ -54,10 +54,12 @@ def filter_urls(captures: DataFrame, entries: DataFrame, url: str = "url", fetch
     apart = Apart(captures)
     rows = apart.rows.withColumns({"host": host_of(apart[url]), "time": apart[fetched_at]})
     intervals = written(listing_intervals(entries), "url-list-intervals")
+    # only parents as deep as some listed domain can be on a list, so hosts seldom meet under an ending like "com";
+    # there are no more depths than labels in the longest listed domain
+    depths = [r.depth for r in intervals.select(F.size(F.split("domain", r"\.")).alias("depth")).distinct().collect()]
     labels = F.split("host", r"\.")
-    parents = F.transform(
-        F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), ".")
-    )
+    depths = F.filter(F.array(*map(F.lit, sorted(depths))).cast("array<int>"), lambda n: n <= F.size(labels))
+    parents = F.transform(depths, lambda n: F.array_join(F.slice(labels, F.size(labels) - n + 1, n), "."))
     moments = rows.select("host", "time").dropna().distinct().select("host", "time", F.explode(parents).alias("domain"))
     active = moments.join(intervals, "domain").filter("since <= time AND (until IS NULL OR time < until)")
     listed = written(
