@@ -46,6 +46,20 @@ def test_trained_rules_keep_prose_and_drop_boilerplate(spark):
     assert kept.count() == 70
 
 
+def test_training_takes_a_bounded_number_of_lines(spark, monkeypatch):
+    rng = random.Random(4)
+    docs = spark.createDataFrame([(i, "\n".join(prose(rng, 5) for _ in range(200))) for i in range(10)] + [(10, ""), (11, None)], "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 2) AS quality")
+    trained = []
+    monkeypatch.setattr(line_quality, "train_tagger", trained.append)
+    line_quality.fit_tagger(docs, labels)
+    line_quality.fit_tagger(docs, labels, most_runs=7)
+    every, some = trained
+    assert [sum(len(masks) for masks, is_good in every if is_good == good) for good in (False, True)] == [1000, 1000]
+    assert len(some) == 7 and all(run in every for run in some)
+    assert max(len(masks) for masks, _ in every) == line_quality.RUN
+
+
 def test_counts_equal_a_plain_reading():
     rng = random.Random(3)
     tagger = line_quality.train_tagger([])

@@ -209,15 +209,25 @@ def line_quality(
     return text_function(lambda t: assess(t, tagger, least_words, most_repeated, content_share), ASSESSED)(text)
 
 
-def fit_tagger(docs: DataFrame, labels: DataFrame, sample: int = 4000) -> Tagger:
+def fit_tagger(docs: DataFrame, labels: DataFrame, sample: int = 4000, most_runs: int = 20_000) -> Tagger:
     """Train on ``sample`` labelled documents at most, chosen by a hash of
     their id.  ``labels`` has ``doc_id`` and ``quality``, 1 for good and 0 for
-    bad; rows with nulls don't train."""
+    bad; rows with nulls don't train.
+
+    If their lines make up more than ``most_runs`` runs of RUN lines, as with
+    very long texts, that many runs train, again chosen by a hash.  So what
+    reaches Spark's driver is bounded in lines too.
+    """
     chosen = labels.filter("quality IN (0, 1)").select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(sample)
-    masks = text_function(lambda t: (worded_lines(t or b"")[1],), "masks array<int>")
+
+    def cut(text: bytes | None) -> tuple:
+        masks = worded_lines(text or b"")[1]
+        return ([masks[i : i + RUN] for i in range(0, len(masks), RUN)],)
+
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # ``sample`` small rows
-    examples = rows.select("doc_id", "quality", masks(F.col("text")).getField("masks").alias("masks")).collect()
-    return train_tagger([(r.masks, bool(r.quality)) for r in sorted(examples, key=lambda r: (r.doc_id, r.quality, r.masks))])
+    runs = rows.select("doc_id", "quality", F.posexplode(text_function(cut, "runs array<array<int>>")(F.col("text")).getField("runs")).alias("at", "masks"))
+    examples = runs.orderBy(F.xxhash64("doc_id", "at"), "doc_id", "at", "quality", "masks").limit(most_runs).collect()
+    return train_tagger([(r.masks, bool(r.quality)) for r in sorted(examples, key=lambda r: (r.doc_id, r.quality, r.at, r.masks))])
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
