@@ -2,10 +2,13 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
+from tidyload.operators import changes
 from tidyload.operators import dead_letters as dl
 from tidyload.operators.periods import value_periods
+from tidyload.operators.upsert import as_state, merge_versioned, order_winners
 from tidyload.plans import all_sources, dead_letters, failed_batches
 from tidyload.sources import tables as t
 from tidyload.streaming import orders as order_stream
@@ -41,6 +44,39 @@ def test_rerun_replaces_every_letter_of_its_run(spark, tmp_path):
     assert ids(dl.read_dead_letters(spark, path)) == ["id9"]
 
 
+def test_rerun_that_dies_leaves_the_earlier_letters(spark, tmp_path):
+    path = str(tmp_path / "letters")
+    dl.write_run(spark.createDataFrame([letter(1)], t.DEAD_LETTERS), path, "r")
+    broken = spark.createDataFrame([letter(2), letter(3)], t.DEAD_LETTERS).withColumn(
+        "payload", F.when(F.col("dead_letter_id") == "id3", F.raise_error(F.lit("stopped"))).otherwise(F.col("payload"))
+    )
+    with pytest.raises(Exception, match="stopped"):
+        dl.write_run(broken, path, "r")
+    assert ids(dl.read_dead_letters(spark, path)) == ["id1"]
+    dl.write_run(spark.createDataFrame([letter(2)], t.DEAD_LETTERS), path, "r")
+    assert ids(dl.read_dead_letters(spark, path)) == ["id2"]
+
+
+def test_loads_add_their_rows_alone(spark, tmp_path, monkeypatch):
+    """Any number of loads, some of them repeated, ends as one load of all records."""
+    monkeypatch.setattr(changes, "WHOLE_AFTER", 3)
+    root = str(tmp_path / "orders")
+    versions_of = [(i % 4, i * 7 % 5 + 1, i) for i in range(12)]
+
+    def winners(some):
+        rows = [(k, 1, "PAID", None, "EUR", None, day(d), day(d), "f", i, "s") for k, d, i in some]
+        kinds = "order_id long, customer_id long, status string, total decimal(12,2), currency string, order_date date, updated_at timestamp_ntz, extracted_at timestamp_ntz, file_path string, line_no int, source_name string"
+        return order_winners(spark.createDataFrame(rows, kinds))
+
+    target = spark.createDataFrame([(0, 1, "NEW", None, "EUR", None, day(9), day(9), "s"), (8, 1, "NEW", None, "EUR", None, None, day(1), "s")], t.TARGET_ORDERS)
+    changes.start(target, root)
+    for n in (1, 2, 2, 3, 4, 3, 5):
+        changes.add_load(winners([v for v in versions_of if v[2] % 5 == n - 1]), root, n, AT)
+    expected = merge_versioned(as_state(target), winners(versions_of), AT)
+    assert sorted(map(str, changes.current(spark, root).collect())) == sorted(map(str, expected.collect()))
+    assert sorted(p.name for p in (tmp_path / "orders").iterdir()) == ["c00000001", "c00000002", "c00000004", "c00000005", "v00000000", "v00000003"]
+
+
 def test_streamed_letter_is_stored_once(spark, tmp_path):
     path = str(tmp_path / "letters")
     failed = spark.createDataFrame([record(1, "x")], t.ORDER_RECORDS)

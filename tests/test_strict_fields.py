@@ -72,11 +72,11 @@ def test_accepted_records_without_a_readable_time_are_loaded(spark, tmp_path):
         "updated_at timestamp_ntz, loaded_at timestamp_ntz, source_name string",
     ).select(*DESTINATION_COLUMNS)
     lines = spark.createDataFrame(
-        [(i, None, "PAID", Decimal("2.00"), "EUR", old.date(), at, "s", old, "f", i, "accepted", None, None, None, None, "raw")
+        [(i, None, "PAID", Decimal("2.00"), "EUR", old.date(), at, "s", old, "f", i, "accepted", None, None, None, None, "csv", "raw")
          for i, at in ((1, "2025-01-02T10:00:00Z"), (2, None), (3, "2025-01-02 10:00:00"))],
         "order_id long, customer_id long, status string, total decimal(12,2), currency string, order_date date, updated_at string, "
         "source_name string, received_at timestamp_ntz, path string, line_no int, outcome string, shape_error string, stage string, "
-        "error_type string, error_message string, line string",
+        "error_type string, error_message string, format string, line string",
     )
     feed_plans.load_feed_lines(lines, lines.limit(0), target, str(tmp_path), "r", old)
     loaded = {r.order_id: r.total for r in spark.read.parquet(f"{tmp_path}/destination").collect()}

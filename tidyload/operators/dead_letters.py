@@ -23,6 +23,7 @@ from tidyload.functions.failures import (
 )
 from tidyload.functions.jsonrec import json_object
 from tidyload.functions.text import moment, timestamp_micros_text
+from tidyload.operators import versions
 from tidyload.operators.orders import ORDER_RAW_FIELDS
 from tidyload.sources.feeds import FEED_FIELDS, csv_fields
 from tidyload.sources.tables import DEAD_LETTERS
@@ -30,6 +31,9 @@ from tidyload.sources.tables import DEAD_LETTERS
 # Times in JSON stores keep their microseconds.
 TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
+# Folders of a run's successive writes.
+WRITE = "write="
+
 DEAD_LETTER_COLUMNS = tuple(f.name for f in DEAD_LETTERS.fields)
 
 
@@ -92,16 +96,20 @@ def _by_folder(letters: DataFrame) -> DataFrame:
 def write_run(letters: DataFrame, path: str, run_id: str) -> None:
     """Store the letters of one run, partitioned by run and source.
 
-    The run's folder is replaced as a whole, so repeating a run adds no copies
-    and leaves no letter of a source that has stopped failing.
+    A repeated run replaces its letters as a whole, so it adds no copies and
+    leaves no letter of a source that has stopped failing.  Each time is
+    written to a folder of its own, and readers move to it once it is
+    complete: a repeated run that dies half-way leaves the earlier letters.
     """
+    folder = f"{path}/run_id={quote(run_id, safe='')}"
+    earlier = versions.complete_versions(letters.sparkSession, folder, WRITE)
     (
         _by_folder(letters)
         .drop("run_id")
         .write.mode("overwrite")
         .partitionBy("source_name")
         .option("timestampNTZFormat", TIME_FORMAT)
-        .json(f"{path}/run_id={quote(run_id, safe='')}")
+        .json(versions.version_path(folder, earlier[-1] + 1 if earlier else 1, WRITE))
     )
 
 
@@ -120,7 +128,18 @@ def write_store(letters: DataFrame, path: str) -> None:
 
 
 def read_dead_letters(spark: SparkSession, path: str, fmt: str = "json") -> DataFrame:
-    return spark.read.schema(DEAD_LETTERS).format(fmt).option("timestampNTZFormat", TIME_FORMAT).load(path).select(*DEAD_LETTER_COLUMNS)
+    """The letters of a store: by default one that ``write_run`` wrote, of
+    which the last complete write of every run counts; with ``parquet`` one
+    that ``write_store`` wrote."""
+    reader = spark.read.schema(DEAD_LETTERS).format(fmt).option("timestampNTZFormat", TIME_FORMAT)
+    if fmt == "json":
+        folders = versions.latest_of_each(spark, path, f"run_id=*/{WRITE}*")
+        if not folders:
+            return spark.createDataFrame([], DEAD_LETTERS)
+        letters = reader.option("basePath", path).load(folders)
+    else:
+        letters = reader.load(path)
+    return letters.select(*DEAD_LETTER_COLUMNS)
 
 
 def classify(dead: DataFrame) -> DataFrame:

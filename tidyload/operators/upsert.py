@@ -169,19 +169,27 @@ def merge_versioned(
     table as one load of them all.  ``extra`` columns travel with their row.
     """
     cols = [*DESTINATION_COLUMNS, *STATE_VERSION_COLUMNS, *extra]
-    incoming = winners.select(
+    return latest_state(state.select(*cols).unionByName(loaded_rows(winners, run_at, extra)))
+
+
+def loaded_rows(winners: DataFrame, run_at: dt.datetime | Column | None, extra: Sequence[str] = ()) -> DataFrame:
+    """``winners`` as rows of the state of an incremental load."""
+    return winners.select(
         *[c for c in DESTINATION_COLUMNS if c != "loaded_at"],
         _ts(run_at).alias("loaded_at"),
         F.col("extracted_at").alias("_v_extracted_at"),
         F.col("file_path").alias("_v_file_path"),
         F.col("line_no").alias("_v_line_no"),
         *extra,
-    ).select(*cols)
-    both = state.select(*cols).unionByName(incoming)
+    ).select(*DESTINATION_COLUMNS, *STATE_VERSION_COLUMNS, *extra)
+
+
+def latest_state(rows: DataFrame) -> DataFrame:
+    """The latest of the state ``rows`` of every order, as ranked by :func:`merge_versioned`."""
     rank = F.struct(
         F.col("updated_at"), F.col("_v_file_path").isNotNull(), F.col("_v_extracted_at"),
         F.col("_v_file_path"), F.col("_v_line_no"),
     )
-    values = [c for c in cols if c != "order_id"]
-    out = both.groupBy("order_id").agg(F.max_by(F.struct(*[F.col(c) for c in values]), rank).alias("_w"))
+    values = [c for c in rows.columns if c != "order_id"]
+    out = rows.groupBy("order_id").agg(F.max_by(F.struct(*[F.col(c) for c in values]), rank).alias("_w"))
     return out.select("order_id", *[F.col(f"_w.{c}").alias(c) for c in values])

@@ -23,32 +23,34 @@ def exists(spark: SparkSession, root: str) -> bool:
     return fs.exists(path)
 
 
-def version_path(root: str, n: int) -> str:
-    return f"{root.rstrip('/')}/v{n:08d}"
+def version_path(root: str, n: int, prefix: str = "v") -> str:
+    return f"{root.rstrip('/')}/{prefix}{n:08d}"
 
 
-def complete_versions(spark: SparkSession, root: str) -> list[int]:
+def complete_versions(spark: SparkSession, root: str, prefix: str = "v") -> list[int]:
     fs, path = _fs(spark, root)
     if not fs.exists(path):
         return []
     out = []
     for status in fs.listStatus(path):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v") and name[1:].isdigit():
+        if status.isDirectory() and name.startswith(prefix) and name.removeprefix(prefix).isdigit():
             marker = spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
             if fs.exists(marker):
-                out.append(int(name[1:]))
+                out.append(int(name.removeprefix(prefix)))
     return sorted(out)
 
 
-def latest_before(spark: SparkSession, root: str, n: int) -> int | None:
-    """The highest complete version below ``n``."""
-    below = [v for v in complete_versions(spark, root) if v < n]
-    return below[-1] if below else None
+def latest_of_each(spark: SparkSession, root: str, folders: str) -> list[str]:
+    """Of the complete folders that match the pattern ``folders``, the last by name in each parent."""
+    fs, path = _fs(spark, root)
+    markers = fs.globStatus(spark._jvm.org.apache.hadoop.fs.Path(path, f"{folders}/_SUCCESS")) or []
+    found = sorted(marker.getPath().getParent().toString() for marker in markers)
+    return list({folder.rsplit("/", 1)[0]: folder for folder in found}.values())
 
 
-def write_version(df: DataFrame, root: str, n: int) -> None:
-    df.write.mode("overwrite").parquet(version_path(root, n))
+def write_version(df: DataFrame, root: str, n: int, prefix: str = "v") -> None:
+    df.write.mode("overwrite").parquet(version_path(root, n, prefix))
 
 
 def read_latest(spark: SparkSession, root: str) -> DataFrame:

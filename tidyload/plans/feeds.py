@@ -19,7 +19,7 @@ from tidyload.sources.tables import read_table
 
 
 def _files(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "feed_files")
+    return read_table(spark, base_dir, "feed_files", spread_small=True)
 
 
 def _sources(spark: SparkSession, base_dir: str) -> DataFrame:
