@@ -1,70 +1,60 @@
 """Order totals kept current by a stream in which later versions replace earlier ones.
 
-Spark's state store keeps the latest version of every order.  An order whose
-latest version changes takes its amount out of its old group and puts it into
-its new one; all other records change nothing.  What is stored are these
-changes, summed per micro-batch, so results never have to be worked out anew.
+A table keeps the latest version of every order.  An order whose latest
+version changes takes its amount out of its old group and puts it into its new
+one; all other records change nothing.  What is stored are these changes,
+summed per micro-batch, so results never have to be worked out anew.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tidyload.functions.text import timestamp_micros_text
+from tidyload.operators import changes
 from tidyload.operators.orders import check_orders, passing
-from tidyload.sources.tables import ORDER_RECORDS
+from tidyload.operators.upsert import loaded_rows, order_winners
+from tidyload.session import new_output_dir, stored
+from tidyload.sources.tables import ORDER_RECORDS, TARGET_ORDERS
 from tidyload.streaming.orders import file_stream
 
 GROUP = ["order_date", "status", "currency"]
-# The order in which versions replace one another, then what they add to their group.
-VERSION = "updated_at string, extracted_at string, file_path string, line_no int, order_date string, status string, currency string, cents long"
-RANK = 4
-CHANGES = "order_date string, status string, currency string, orders long, cents long"
-
+CHANGES = "order_date date, status string, currency string, orders long, amount decimal(22,2)"
 
-def latest_version_changes(key: tuple, rows: Iterator, state: GroupState) -> Iterator:
-    """What the new records of one order change in the groups' totals."""
-    import pandas as pd
 
-    held = tuple(state.get) if state.exists else None
-    latest = held
-    for part in rows:
-        part = part.astype(object).where(part.notna(), None)
-        newest = max(part.itertuples(index=False, name=None), key=lambda version: version[1 : 1 + RANK])[1:]
-        if latest is None or newest[:RANK] > latest[:RANK]:
-            latest = newest
-    if latest != held:
-        state.update(latest)
-        changes = [(*latest[RANK:-1], 1, latest[-1])]
-        if held:
-            changes.append((*held[RANK:-1], -1, -held[-1]))
-        yield pd.DataFrame(changes, columns=[*GROUP, "orders", "cents"])
+def total_changes(changed: DataFrame) -> DataFrame:
+    """What ``changed`` orders, each with the version it had as ``_held``, change in the groups' totals."""
+    sides = F.array(
+        F.struct(*GROUP, F.lit(1).alias("orders"), F.col("total").cast("decimal(13,2)").alias("amount")),
+        F.when(
+            F.col("_held").isNotNull(),
+            F.struct(*[F.col(f"_held.{c}").alias(c) for c in GROUP], F.lit(-1).alias("orders"), (-F.col("_held.total")).cast("decimal(13,2)").alias("amount")),
+        ),
+    )
+    moved = changed.select(F.inline(F.array_compact(sides)))
+    return moved.groupBy(*GROUP).agg(F.sum("orders").alias("orders"), F.sum("amount").cast("decimal(22,2)").alias("amount"))
 
 
-def order_totals_stream(spark: SparkSession, landing_dir: str, changes_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None) -> None:
+def order_totals_stream(
+    spark: SparkSession, landing_dir: str, changes_dir: str, state_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None
+) -> None:
     """Read newly arrived order records and store how they change the totals.
 
-    A restart goes on from ``checkpoint_dir``; a micro-batch that is delivered
-    again replaces its own changes.  No record is too late.
+    A restart goes on from ``checkpoint_dir``.  A micro-batch that is delivered
+    again is compared with the orders in ``state_dir`` as they were before it
+    and replaces its own changes.  No record is too late.
     """
-    ok = passing(check_orders(file_stream(spark, ORDER_RECORDS, landing_dir, max_files_per_trigger)))
-    versions = ok.select(
-        "order_id", timestamp_micros_text(F.col("updated_at")).alias("updated_at"), timestamp_micros_text(F.col("extracted_at")).alias("extracted_at"),
-        "file_path", "line_no", F.col("order_date").cast("string").alias("order_date"), "status", "currency",
-        (F.col("total") * 100).cast("long").alias("cents"),
-    )
-    changes = versions.groupBy("order_id").applyInPandasWithState(latest_version_changes, CHANGES, VERSION, "update", GroupStateTimeout.NoTimeout)
+    changes.start(spark.createDataFrame([], TARGET_ORDERS), state_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        sums = batch.groupBy(*GROUP).agg(F.sum("orders").alias("orders"), F.sum("cents").alias("cents"))
-        sums.write.mode("overwrite").parquet(f"{changes_dir}/batch={batch_id}")
+        work, number = new_output_dir(spark, "order_totals_stream"), batch_id + 1
+        latest = stored(loaded_rows(order_winners(passing(check_orders(batch))), None), f"{work}/latest")
+        changed = stored(changes.replacing(latest, state_dir, number, [*GROUP, "total"]), f"{work}/changed")
+        total_changes(changed).write.mode("overwrite").parquet(f"{changes_dir}/batch={batch_id}")
+        changes.add_rows(changed.drop("_held"), state_dir, number)
 
     query = (
-        changes.writeStream.outputMode("update").foreachBatch(handle)
+        file_stream(spark, ORDER_RECORDS, landing_dir, max_files_per_trigger).writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
@@ -74,8 +64,5 @@ def order_totals_stream(spark: SparkSession, landing_dir: str, changes_dir: str,
 
 def order_totals(spark: SparkSession, changes_dir: str) -> DataFrame:
     """Orders and amount per date, status and currency, as of the last micro-batch."""
-    sums = spark.read.schema(CHANGES).parquet(changes_dir).groupBy(*GROUP).agg(F.sum("orders").alias("orders"), F.sum("cents").alias("cents"))
-    return sums.where(F.col("orders") > 0).select(
-        F.col("order_date").cast("date").alias("order_date"), "status", "currency", "orders",
-        (F.col("cents").cast("decimal(22,0)") / 100).cast("decimal(22,2)").alias("amount"),
-    )
+    sums = spark.read.schema(CHANGES).parquet(changes_dir).groupBy(*GROUP).agg(F.sum("orders").alias("orders"), F.sum("amount").alias("amount"))
+    return sums.where(F.col("orders") > 0).select(*GROUP, "orders", F.col("amount").cast("decimal(22,2)").alias("amount"))
