@@ -11,29 +11,23 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampNTZType
 
 from tidyload.functions.text import moment
 from tidyload.operators import dead_letters as dl
-from tidyload.operators import versions
+from tidyload.operators import changes, versions
 from tidyload.operators.orders import check_orders, failing, passing
-from tidyload.operators.upsert import STATE_VERSION_COLUMNS, as_state, merge_versioned, order_winners
+from tidyload.operators.upsert import loaded_rows, order_winners
 from tidyload.plans.checkpoints import point_column
 from tidyload.session import new_output_dir, stored
-from tidyload.sources.tables import TARGET_ORDERS, read_table
+from tidyload.sources.tables import read_table
 
 # Records equal in these are one record, delivered again.
 COPY_KEY = ["extracted_at", "file_path", "line_no"]
 POSITIONS = "source_name string, extracted_until timestamp_ntz, changed_until timestamp_ntz"
 REPORT = "run_day date, source_name string, records long, late long, rejected long, written long"
-RUN = {"_run": "string"}
-# Columns of the destination between runs.
-STATE = StructType(
-    [*TARGET_ORDERS.fields, *[StructField(c, t) for c, t in zip(STATE_VERSION_COLUMNS, (TimestampNTZType(), StringType(), IntegerType()))], StructField("_run", StringType())]
-)
 
 
-def resumed_run(records: DataFrame, target: DataFrame, until: dt.datetime, out_dir: str, run_id: str) -> list[Row]:
+def resumed_run(records: DataFrame, target: DataFrame, until: dt.datetime, out_dir: str, run_id: str, whole_after: int = 1) -> list[Row]:
     """Load what was extracted before ``until`` and not read by an earlier run.
 
     ``out_dir`` keeps the destination, the letters and the positions between
@@ -43,6 +37,9 @@ def resumed_run(records: DataFrame, target: DataFrame, until: dt.datetime, out_d
     ``rejected`` and how many orders were ``written``; nothing if there was
     nothing to read.
 
+    Every ``whole_after`` runs the destination is written whole, and between
+    them only the orders that changed; see :mod:`tidyload.operators.changes`.
+
     Destination and letters are written before the positions.  Each can be
     written again, so a run that stopped in between is simply repeated.
     """
@@ -58,8 +55,9 @@ def resumed_run(records: DataFrame, target: DataFrame, until: dt.datetime, out_d
         unread &= (F.col("source_name") != name) | (F.col("extracted_at") > moment(position.extracted_until))
     changed_until = point_column({name: position.changed_until for name, position in positions.items()})
 
-    checked = check_orders(records.where(unread).dropDuplicates(COPY_KEY)).withColumn("_run", F.lit(run_id))
-    checked = stored(checked, f"{new_output_dir(spark, 'resumed_run')}/checked")
+    checked = check_orders(records.where(unread).dropDuplicates(COPY_KEY))
+    work = new_output_dir(spark, "resumed_run")
+    checked = stored(checked, f"{work}/checked")
     read = checked.groupBy("source_name").agg(
         F.count(F.lit(1)).alias("records"), F.count_if(F.col("updated_at") <= changed_until).alias("late"),
         F.count_if(F.col("error_type").isNotNull()).alias("rejected"),
@@ -67,18 +65,19 @@ def resumed_run(records: DataFrame, target: DataFrame, until: dt.datetime, out_d
     ).collect()
     if not read:
         return []
-    state = spark.read.schema(STATE).parquet(versions.version_path(root, number - 1)) if done else as_state(target, RUN)
-    merged = merge_versioned(state, order_winners(passing(checked), extra=list(RUN)), until, extra=list(RUN))
-    versions.write_version(merged, root, number)
+    changes.start(target, root)
+    latest = loaded_rows(order_winners(passing(checked)), until)
+    changed = stored(changes.replacing(latest, root, number).drop("_held"), f"{work}/changed")
+    changes.add_rows(changed, root, number, whole_after)
     dl.write_run(dl.to_dead_letters(failing(checked), run_id, until), f"{out_dir}/dead_letters", run_id)
-    final = spark.read.schema(STATE).parquet(versions.version_path(root, number)).where(F.col("_run") == run_id)
-    written = dict(final.groupBy("source_name").count().collect())
+    written = dict(changed.groupBy("source_name").count().collect())
 
     for r in read:
         before = positions.get(r.source_name)
         changed = max(r.changed_until, before.changed_until) if before else r.changed_until
         positions[r.source_name] = Row(source_name=r.source_name, extracted_until=r.extracted_until, changed_until=changed)
-    versions.write_version(spark.createDataFrame(list(positions.values()), POSITIONS).coalesce(1), positions_root, number)
+    reached = F.array(*[F.struct(F.lit(p.source_name), moment(p.extracted_until), moment(p.changed_until)) for p in positions.values()])
+    versions.write_version(spark.range(1).select(F.inline(reached).alias("source_name", "extracted_until", "changed_until")), positions_root, number)
     return [Row(source_name=r.source_name, records=r.records, late=r.late, rejected=r.rejected, written=written.get(r.source_name, 0)) for r in read]
 
 
@@ -98,7 +97,7 @@ def daily_runs(records: DataFrame, target: DataFrame, out_dir: str) -> DataFrame
     for one in days:
         end = dt.datetime.combine(one + dt.timedelta(days=1), dt.time())
         arrived = spark.read.schema(found.schema).parquet(f"{by_day}/_day={one}")
-        report += [(one, *row) for row in resumed_run(arrived, target, end, out_dir, f"day-{one}")]
+        report += [(one, *row) for row in resumed_run(arrived, target, end, out_dir, f"day-{one}", changes.WHOLE_AFTER)]
     return spark.createDataFrame(report, REPORT)
 
 
