@@ -1,10 +1,12 @@
 """What loads write as their input grows, on rows made up for the tests."""
 
 import datetime as dt
+import os
 
 from tidyload.operators import changes
+from tidyload.operators import dead_letters as dl
 from tidyload.plans.daily_runs import resumed_run
-from tidyload.sources.tables import ORDER_RECORDS, TARGET_ORDERS
+from tidyload.sources.tables import DEAD_LETTERS, ORDER_RECORDS, TARGET_ORDERS
 
 START = dt.datetime(2025, 1, 1)
 
@@ -18,3 +20,11 @@ def test_a_resumed_run_writes_only_the_orders_it_changes(spark, tmp_path):
     assert written == [[20], [1]]
     assert [r.order_id for r in spark.read.parquet(f"{tmp_path}/destination/c00000002").collect()] == [7]
     assert {r.order_id: r.status for r in changes.current(spark, f"{tmp_path}/destination").collect()} == {i: "SHIPPED" if i == 7 else "PAID" for i in range(20)}
+
+
+def test_a_store_of_many_runs_has_few_files(spark, tmp_path):
+    letters = [(f"{i}", f"run-{i}", "a", "load", "LoadError", "m", "{}", None, 1, START) for i in range(60)]
+    dl.write_store(spark.createDataFrame(letters + letters[:3], DEAD_LETTERS), f"{tmp_path}/store")
+    parts = [name for _, _, names in os.walk(f"{tmp_path}/store") for name in names if name.startswith("part-")]
+    assert len(parts) <= 8
+    assert sorted(map(tuple, dl.read_dead_letters(spark, f"{tmp_path}/store", "parquet").collect())) == sorted(letters)
