@@ -22,6 +22,14 @@ def test_a_resumed_run_writes_only_the_orders_it_changes(spark, tmp_path):
     assert {r.order_id: r.status for r in changes.current(spark, f"{tmp_path}/destination").collect()} == {i: "SHIPPED" if i == 7 else "PAID" for i in range(20)}
 
 
+def test_a_source_without_change_times_gets_a_position(spark, tmp_path):
+    rows = [("a", "f", 1, 1, "1", None, "PAID", "5.00", "EUR", "2025-01-01", None, START, {})]
+    records, target = spark.createDataFrame(rows, ORDER_RECORDS), spark.createDataFrame([], TARGET_ORDERS)
+    until = START + dt.timedelta(days=1)
+    assert [r.written for r in resumed_run(records, target, until, str(tmp_path), "run-1")] == [1]
+    assert [tuple(r) for r in spark.read.parquet(f"{tmp_path}/positions/v00000001").collect()] == [("a", START, None)]
+
+
 def test_a_store_of_many_runs_has_few_files(spark, tmp_path):
     letters = [(f"{i}", f"run-{i}", "a", "load", "LoadError", "m", "{}", None, 1, START) for i in range(60)]
     dl.write_store(spark.createDataFrame(letters + letters[:3], DEAD_LETTERS), f"{tmp_path}/store")

@@ -76,7 +76,10 @@ def resumed_run(records: DataFrame, target: DataFrame, until: dt.datetime, out_d
         before = positions.get(r.source_name)
         changed = max(r.changed_until, before.changed_until) if before else r.changed_until
         positions[r.source_name] = Row(source_name=r.source_name, extracted_until=r.extracted_until, changed_until=changed)
-    reached = F.array(*[F.struct(F.lit(p.source_name), moment(p.extracted_until), moment(p.changed_until)) for p in positions.values()])
+    reached = F.array(*[
+        F.struct(F.lit(p.source_name).cast("string"), *[moment(t) if t else F.lit(None).cast("timestamp_ntz") for t in (p.extracted_until, p.changed_until)])
+        for p in positions.values()
+    ])
     versions.write_version(spark.range(1).select(F.inline(reached).alias("source_name", "extracted_until", "changed_until")), positions_root, number)
     return [Row(source_name=r.source_name, records=r.records, late=r.late, rejected=r.rejected, written=written.get(r.source_name, 0)) for r in read]
 
