@@ -36,3 +36,22 @@ def test_a_store_of_many_runs_has_few_files(spark, tmp_path):
     parts = [name for _, _, names in os.walk(f"{tmp_path}/store") for name in names if name.startswith("part-")]
     assert len(parts) <= 8
     assert sorted(map(tuple, dl.read_dead_letters(spark, f"{tmp_path}/store", "parquet").collect())) == sorted(letters)
+
+
+def test_tasks_that_read_a_store_only_pass_its_letters_on(spark, capsys):
+    rows = [(f"{i % 9}", "run-1", "a", "load", "LoadError", "m", "{}", None, i, START) for i in range(30)]
+    latest = dl.latest_attempt(spark.createDataFrame(rows, DEAD_LETTERS))
+    latest.explain()
+    compared, *shuffled = capsys.readouterr().out.split("Exchange ")
+    assert len(shuffled) == 1 and "Aggregate" in compared and "Aggregate" not in shuffled[0]
+    assert {r.dead_letter_id: (r.attempts, r.attempt_rows) for r in latest.collect()} == {
+        f"{i % 9}": (i, 4 if i % 9 < 3 else 3) for i in range(21, 30)
+    }
+
+
+def test_each_payload_goes_to_python_once(spark, capsys):
+    line = '{"path": "f", "line_no": 1, "format": "jsonl", "line": "{\\"order_id\\": 7}"}'
+    found = dl.with_payload_fields(spark.createDataFrame([('{"order_id": "5"}',), (line,), ("no",)], "payload string"))
+    found.explain()
+    assert capsys.readouterr().out.count("EvalPython") == 1
+    assert [(r.is_object, r.p_order_id) for r in found.collect()] == [(True, "5"), (True, "7"), (False, None)]
