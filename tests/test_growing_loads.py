@@ -1,11 +1,14 @@
 """What loads write as their input grows, on rows made up for the tests."""
 
 import datetime as dt
+import json
 import os
 
 from tidyload.operators import changes
 from tidyload.operators import dead_letters as dl
+from tidyload.plans import exports
 from tidyload.plans.daily_runs import resumed_run
+from tidyload.session import settings
 from tidyload.sources.tables import DEAD_LETTERS, ORDER_RECORDS, TARGET_ORDERS
 
 START = dt.datetime(2025, 1, 1)
@@ -55,3 +58,20 @@ def test_each_payload_goes_to_python_once(spark, capsys):
     found.explain()
     assert capsys.readouterr().out.count("EvalPython") == 1
     assert [(r.is_object, r.p_order_id) for r in found.collect()] == [(True, "5"), (True, "7"), (False, None)]
+
+
+def test_larger_exports_are_upserted_by_more_tasks_not_larger_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exports, "TASK_BYTES", 4096, raising=False)
+    (tmp_path / "export").mkdir()
+    order = {"status": "PAID", "total": "5.00", "currency": "EUR", "order_date": "2025-01-01", "updated_at": "2025-01-02 00:00:00"}
+    (tmp_path / "export" / "all.txt").write_text("\n".join(json.dumps({"order_id": str(i), **order}) for i in range(4000)))
+    target = spark.createDataFrame([], TARGET_ORDERS)
+    # small tables may have small tasks, and idle cores are no reason for more of them
+    names = ("spark.sql.adaptive.coalescePartitions.minPartitionSize", "spark.sql.adaptive.coalescePartitions.parallelismFirst")
+    with settings(spark, dict(zip(names, (1024, "false")))):
+        before = spark.conf.get(exports.SPLIT_BYTES)
+        lines = exports.load_export(spark, f"{tmp_path}/export", target, f"{tmp_path}/out", "run", START)
+        assert spark.conf.get(exports.SPLIT_BYTES) == before
+    assert lines.where("accepted").count() == 4000
+    found = spark.read.parquet(f"{tmp_path}/out/destination")
+    assert found.count() == 4000 and len(found.inputFiles()) == 8
